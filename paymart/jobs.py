@@ -11,10 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paymart.operators import enrich, marts, staging
+from paymart.operators import enrich, marts, payrules, quality, reports, staging, versions
 from paymart.plans.models import stage_landed, store_enriched
 from paymart.sources.catalog import publish_table
 from paymart.sources.landed import read_landed
+from paymart.schemas import COUNTRY_CODES, PAYMENT_STATUSES
 
 
 # --- staging -------------------------------------------------------------
@@ -74,3 +75,173 @@ def country_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payroll_summary_by_period_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.payroll_summary_by_period(stage_landed(spark, data_dir).enriched())
+
+
+# --- quality rules -------------------------------------------------------
+
+def check_unique_email_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_unique(stage_landed(spark, data_dir).employees, "email")
+
+
+def check_unique_transaction_id_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_unique(stage_landed(spark, data_dir).transactions, "transaction_id")
+
+
+def check_not_null_net_pay_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_not_null(stage_landed(spark, data_dir).transactions, "net_pay_usd")
+
+
+def check_accepted_status_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_accepted_values(
+        stage_landed(spark, data_dir).transactions, "status", PAYMENT_STATUSES
+    )
+
+
+def check_accepted_country_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_accepted_values(
+        stage_landed(spark, data_dir).employees, "country_code", COUNTRY_CODES
+    )
+
+
+def check_relationship_employee_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = stage_landed(spark, data_dir)
+    return quality.check_relationship(s.transactions, "employee_id", s.employees, "employee_id")
+
+
+def quality_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = stage_landed(spark, data_dir)
+    return quality.quality_report(s.employees, s.transactions)
+
+
+def orphan_payments_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = stage_landed(spark, data_dir)
+    return quality.orphan_payments(s.transactions, s.employees, s.periods)
+
+
+def join_fanout_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = stage_landed(spark, data_dir)
+    return quality.join_fanout_report(s.transactions, s.employees, s.periods)
+
+
+def reconcile_marts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    enriched = stage_landed(spark, data_dir).enriched()
+    return quality.reconcile_marts(marts.payroll_summary(enriched), marts.country_totals(enriched))
+
+
+def quarantine_bad_transactions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write clean and quarantined payments to two tables; return the quarantine."""
+    s = stage_landed(spark, data_dir)
+    tagged = quality.persist_for_reuse(
+        quality.tag_bad_transactions(s.transactions, s.employees, s.periods)
+    )
+    try:
+        clean, bad = quality.split_quarantine(tagged)
+        publish_table(clean, "clean_transactions")
+        return publish_table(bad, "quarantined_transactions")
+    finally:
+        tagged.unpersist()
+
+
+# --- reports -------------------------------------------------------------
+
+def status_breakdown_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.status_breakdown(stage_landed(spark, data_dir).enriched())
+
+
+def failed_payment_rate_by_country_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.failed_payment_rate_by_country(stage_landed(spark, data_dir).enriched())
+
+
+def employee_year_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.employee_year_totals(stage_landed(spark, data_dir).enriched())
+
+
+def top_earners_by_country_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.top_earners_by_country(stage_landed(spark, data_dir).enriched())
+
+
+def department_cost_share_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.department_cost_share(stage_landed(spark, data_dir).enriched())
+
+
+def country_ytd_net_pay_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.country_ytd_net_pay(stage_landed(spark, data_dir).enriched())
+
+
+def deductions_reconciliation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.deductions_reconciliation(stage_landed(spark, data_dir).enriched())
+
+
+def unbalanced_payments_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.unbalanced_payments(stage_landed(spark, data_dir).transactions)
+
+
+def salary_gross_mismatch_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.salary_gross_mismatch(stage_landed(spark, data_dir).enriched())
+
+
+# --- pay rules -----------------------------------------------------------
+
+def assign_currency_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return payrules.assign_currency(stage_landed(spark, data_dir).employees)
+
+
+def gross_to_net_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    runs = read_landed(spark, data_dir, "pay_runs")
+    return payrules.gross_to_net(runs, stage_landed(spark, data_dir).employees)
+
+
+def currency_mismatch_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = stage_landed(spark, data_dir)
+    return payrules.currency_mismatch(s.transactions, s.employees)
+
+
+# --- versions and history ------------------------------------------------
+
+def latest_transaction_versions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return versions.latest_transaction_versions(stage_landed(spark, data_dir).transactions)
+
+
+def latest_employee_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return versions.latest_employee_records(stage_landed(spark, data_dir).employees)
+
+
+def duplicate_payments_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    txn = stage_landed(spark, data_dir).transactions
+    return versions.duplicate_payments(versions.latest_transaction_versions(txn))
+
+
+def payments_to_inactive_employees_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = stage_landed(spark, data_dir)
+    return versions.payments_to_inactive_employees(
+        s.transactions, versions.latest_employee_records(s.employees)
+    )
+
+
+def pending_payments_aging_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = stage_landed(spark, data_dir)
+    latest = versions.latest_transaction_versions(s.transactions)
+    return versions.pending_payments_aging(latest, s.periods, s.transactions)
+
+
+def employees_without_payment_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = stage_landed(spark, data_dir)
+    return versions.employees_without_payment(
+        versions.latest_employee_records(s.employees), s.periods, s.transactions
+    )
+
+
+def active_roster_by_country_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    emp = stage_landed(spark, data_dir).employees
+    return versions.active_roster_by_country(versions.latest_employee_records(emp))
+
+
+def late_loaded_payments_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = stage_landed(spark, data_dir)
+    return versions.late_loaded_payments(s.transactions, s.periods)
+
+
+def employee_history_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the employee history table (re-running rewrites the same rows)."""
+    history = versions.employee_history_snapshot(stage_landed(spark, data_dir).employees)
+    return publish_table(history, "employee_history")
