@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paymart.operators import enrich, marts, payrules, quality, reports, staging, versions
 from paymart.plans.models import stage_landed, store_enriched
+from paymart.plans import refresh
+from paymart.sources import csvio, jdbc, landing, loads
 from paymart.sources.catalog import publish_table
 from paymart.sources.landed import read_landed
 from paymart.schemas import COUNTRY_CODES, PAYMENT_STATUSES
@@ -245,3 +247,103 @@ def employee_history_snapshot_job(spark: SparkSession, data_dir: str) -> DataFra
     """Store the employee history table (re-running rewrites the same rows)."""
     history = versions.employee_history_snapshot(stage_landed(spark, data_dir).employees)
     return publish_table(history, "employee_history")
+
+
+# --- landing, loads and the daily refresh --------------------------------
+
+# Load time used by the jobs below, so that re-runs give identical tables.
+LOAD_TIME = "2026-05-01 02:00:00"
+
+
+def _landed_batches(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The landed tables as delivered text, without their earlier load stamps."""
+    return {
+        "employees": read_landed(spark, data_dir, "raw_employees").drop("_loaded_at"),
+        "pay_periods": read_landed(spark, data_dir, "raw_pay_periods").drop("_loaded_at"),
+        "transactions": read_landed(spark, data_dir, "raw_transactions").drop("_loaded_at"),
+    }
+
+
+def landing_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.landing_audit(read_landed(spark, data_dir, "landing_listing"))
+
+
+def landing_completeness_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.landing_completeness(read_landed(spark, data_dir, "landing_listing"))
+
+
+def stamp_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loads.stamp_load(read_landed(spark, data_dir, "raw_employees"), LOAD_TIME)
+
+
+def load_staging_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loads.load_staging(spark, _landed_batches(spark, data_dir), LOAD_TIME)
+
+
+def build_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    loads.load_staging(spark, _landed_batches(spark, data_dir), LOAD_TIME)
+    return refresh.build_models(spark)
+
+
+def refresh_warehouse_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily run, returning its rule report (violations do not raise here)."""
+    return refresh.refresh_warehouse(
+        spark, _landed_batches(spark, data_dir), LOAD_TIME, strict=False
+    )
+
+
+def export_mart_csv_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the monthly summary as headed CSV and read the files back as text."""
+    summary = payroll_summary_job(spark, data_dir)
+    out = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/exports/payroll_summary_csv"
+    csvio.csv_sink(summary, out)
+    return csvio.csv_scan(spark, out, tokens=("",))
+
+
+def write_enriched_by_year_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the enriched fact partitioned by period year; rows per year folder."""
+    enriched = stage_landed(spark, data_dir).enriched()
+    stored = publish_table(enriched, "enriched_by_year", partition_by=["period_year"])
+    return stored.groupBy("period_year").count().withColumnRenamed("count", "row_count")
+
+
+# An embedded in-process database: nothing listens on a port.
+EMBEDDED_JDBC_URL = "jdbc:derby:memory:paymart;create=true"
+
+
+def jdbc_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the country totals into a database table and read it back."""
+    totals = country_totals_job(spark, data_dir)
+    jdbc.jdbc_load(totals, EMBEDDED_JDBC_URL, "COUNTRY_TOTALS")
+    return jdbc.jdbc_scan(spark, EMBEDDED_JDBC_URL, "COUNTRY_TOTALS")
+
+
+# Reference SQL (DuckDB) for the jobs above that fix their own parameters.
+STAMP_LOAD_SQL = f"""SELECT * REPLACE (TIMESTAMP '{LOAD_TIME}' AS _loaded_at) FROM raw_employees"""
+
+LOAD_STAGING_SQL = """SELECT 'employees' AS table_name, count(*) AS rows_loaded FROM raw_employees
+UNION ALL SELECT 'pay_periods', count(*) FROM raw_pay_periods
+UNION ALL SELECT 'transactions', count(*) FROM raw_transactions"""
+
+BUILD_MODELS_SQL = f"""WITH {enrich.ENRICHED_CTES_SQL},
+ps AS (SELECT DISTINCT period_year, period_month, country_code, department FROM successful_payments),
+ct AS (SELECT DISTINCT country_code, period_year FROM successful_payments)
+SELECT 'stg_employees' AS model, 'view' AS kind, (SELECT count(*) FROM stg_employees) AS row_count
+UNION ALL SELECT 'stg_pay_periods', 'view', (SELECT count(*) FROM stg_pay_periods)
+UNION ALL SELECT 'stg_transactions', 'view', (SELECT count(*) FROM stg_transactions)
+UNION ALL SELECT 'int_payroll_enriched', 'table', (SELECT count(*) FROM int_payroll_enriched)
+UNION ALL SELECT 'payroll_summary', 'table', (SELECT count(*) FROM ps)
+UNION ALL SELECT 'country_totals', 'table', (SELECT count(*) FROM ct)"""
+
+EXPORT_MART_CSV_SQL = f"""WITH s AS ({marts.PAYROLL_SUMMARY_SQL})
+SELECT CAST(period_year AS VARCHAR) AS period_year, CAST(period_month AS VARCHAR) AS period_month,
+       country_code, department, CAST(headcount AS VARCHAR) AS headcount,
+       CAST(transaction_count AS VARCHAR) AS transaction_count,
+       CAST(total_gross_usd AS VARCHAR) AS total_gross_usd,
+       CAST(total_deductions_usd AS VARCHAR) AS total_deductions_usd,
+       CAST(total_net_usd AS VARCHAR) AS total_net_usd, CAST(avg_net_pay_usd AS VARCHAR) AS avg_net_pay_usd,
+       CAST(min_net_pay_usd AS VARCHAR) AS min_net_pay_usd, CAST(max_net_pay_usd AS VARCHAR) AS max_net_pay_usd
+FROM s"""
+
+WRITE_ENRICHED_BY_YEAR_SQL = f"""WITH {enrich.ENRICHED_CTES_SQL}
+SELECT period_year, count(*) AS row_count FROM int_payroll_enriched GROUP BY period_year"""

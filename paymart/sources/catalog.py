@@ -63,7 +63,8 @@ def publish_table(
 
 
 def _point_table_at(spark, full, path, schema, partition_by) -> None:
-    parts = f"PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
+    # Partition columns are inferred from the folder layout of a partitioned write.
+    parts = ""
     if spark.catalog.tableExists(full):
         current = spark.table(full).schema
         if current == schema and not partition_by:
