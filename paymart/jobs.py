@@ -13,7 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paymart.operators import enrich, marts, payrules, quality, reports, staging, versions
 from paymart.plans.models import stage_landed, store_enriched
-from paymart.plans import refresh
+import uuid
+
+from pyspark.sql import functions as F
+
+from paymart.plans import incremental, refresh
 from paymart.sources import csvio, jdbc, landing, loads
 from paymart.sources.catalog import publish_table
 from paymart.sources.landed import read_landed
@@ -318,6 +322,56 @@ def jdbc_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return jdbc.jdbc_scan(spark, EMBEDDED_JDBC_URL, "COUNTRY_TOTALS")
 
 
+# --- incremental upkeep -------------------------------------------------
+
+UPSERT_CUTOFF = "2025-01-01 00:00:00"
+WATERMARK_START = "2025-06-01 00:00:00"
+# Load days applied one batch at a time after the backfill of everything earlier.
+DAILY_BATCHES = 3
+
+
+def upsert_transactions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current payments as of the cutoff, then merge every row loaded since."""
+    txn = stage_landed(spark, data_dir).transactions
+    cutoff = F.lit(UPSERT_CUTOFF).cast("timestamp_ntz")
+    publish_table(
+        versions.latest_transaction_versions(txn.where(F.col("_loaded_at") < cutoff)),
+        "current_transactions",
+    )
+    return incremental.upsert_transactions(spark, txn.where(F.col("_loaded_at") >= cutoff))
+
+
+def incremental_load_since_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First run of a new pickup: rows loaded after the starting watermark."""
+    txn = stage_landed(spark, data_dir).transactions
+    name = f"payments_since_{uuid.uuid4().hex[:8]}"
+    return incremental.incremental_load_since(spark, txn, name, WATERMARK_START)
+
+
+def _backfill_then_daily(spark: SparkSession, data_dir: str, summary_table: str | None):
+    staged = stage_landed(spark, data_dir)
+    days = sorted(r["day"] for r in incremental.load_days(staged).collect())
+    split = max(len(days) - DAILY_BATCHES, 1)
+    backfill_until = days[split - 1]
+    incremental.apply_enrich_batch(
+        spark, staged, None, backfill_until, summary_table=summary_table
+    )
+    return incremental.run_enrich_batches(
+        spark, staged, days[split:], backfill_until, summary_table=summary_table
+    )
+
+
+def incremental_enrich_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill the enriched fact, then keep it current one load day at a time."""
+    return _backfill_then_daily(spark, data_dir, None)
+
+
+def refresh_affected_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Maintain the monthly summary by recomputing only the groups each day touches."""
+    _backfill_then_daily(spark, data_dir, "incremental_payroll_summary")
+    return spark.table("payroll.incremental_payroll_summary")
+
+
 # Reference SQL (DuckDB) for the jobs above that fix their own parameters.
 STAMP_LOAD_SQL = f"""SELECT * REPLACE (TIMESTAMP '{LOAD_TIME}' AS _loaded_at) FROM raw_employees"""
 
@@ -347,3 +401,6 @@ FROM s"""
 
 WRITE_ENRICHED_BY_YEAR_SQL = f"""WITH {enrich.ENRICHED_CTES_SQL}
 SELECT period_year, count(*) AS row_count FROM int_payroll_enriched GROUP BY period_year"""
+
+INCREMENTAL_LOAD_SINCE_SQL = f"""WITH {staging.STAGING_CTES_SQL}
+SELECT * FROM stg_transactions WHERE _loaded_at > TIMESTAMP '{WATERMARK_START}'"""

@@ -13,6 +13,8 @@ sort-merge join; adaptive execution splits the partition of a hot payee
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -57,12 +59,20 @@ def attach_period(txn: DataFrame, periods: DataFrame) -> DataFrame:
 
 
 def int_payroll_enriched(
-    txn: DataFrame, employees: DataFrame, periods: DataFrame
+    txn: DataFrame,
+    employees: DataFrame,
+    periods: DataFrame,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
-    """The 17-column enriched fact over cleaned payments, employees and periods."""
-    with_period = attach_period(txn.select(*STG_TRANSACTION_COLUMNS), periods)
+    """The 17-column enriched fact over cleaned payments, employees and periods.
+
+    ``carry`` names extra payment columns to keep after the 17 (incremental
+    upkeep keeps the payment's load stamp this way).
+    """
+    cols = list(STG_TRANSACTION_COLUMNS) + [c for c in carry if c not in STG_TRANSACTION_COLUMNS]
+    with_period = attach_period(txn.select(*cols), periods)
     with_both = attach_employee(with_period, employees)
-    return flag_successful(with_both).select(*ENRICHED_COLUMNS)
+    return flag_successful(with_both).select(*ENRICHED_COLUMNS, *carry)
 
 
 def successful_payments(enriched: DataFrame) -> DataFrame:
