@@ -95,3 +95,11 @@ def table_scan(spark: SparkSession, name: str, database: str = DEFAULT_DATABASE)
     if spark.catalog.tableExists(name):
         return spark.table(name)
     return spark.table(qualified(name, database))
+
+
+def read_table(spark: SparkSession, name: str, database: str = DEFAULT_DATABASE) -> DataFrame:
+    """A stored table, refreshed first: another session (a stream's batch writer)
+    may have pointed it at a newer version since this session last read it."""
+    full = qualified(name, database)
+    spark.catalog.refreshTable(full)
+    return spark.table(full)
