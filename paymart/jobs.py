@@ -11,7 +11,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paymart.operators import enrich, marts, payrules, quality, reports, staging, versions
+from paymart.operators import (
+    approx,
+    clusters,
+    enrich,
+    marts,
+    payrules,
+    quality,
+    reports,
+    risk,
+    staging,
+    versions,
+)
 from paymart.plans.models import stage_landed, store_enriched
 import uuid
 
@@ -372,6 +383,37 @@ def refresh_affected_summary_job(spark: SparkSession, data_dir: str) -> DataFram
     return spark.table("payroll.incremental_payroll_summary")
 
 
+# --- estimates, clusters and risk ----------------------------------------
+
+def approx_headcount_by_month_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_headcount_by_month(stage_landed(spark, data_dir).enriched())
+
+
+def approx_net_pay_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_net_pay_quantiles(stage_landed(spark, data_dir).enriched())
+
+
+def approx_heavy_payees_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.heavy_payees(stage_landed(spark, data_dir).transactions)
+
+
+def person_clusters_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clusters.person_clusters(stage_landed(spark, data_dir).employees)
+
+
+def failed_payment_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on settled payments, score every pending one (latest versions only)."""
+    s = stage_landed(spark, data_dir)
+    latest = enrich.int_payroll_enriched(
+        versions.latest_transaction_versions(s.transactions),
+        versions.latest_employee_records(s.employees),
+        risk.one_row_per_period(s.periods),
+    )
+    features = risk.payment_features(latest).checkpoint()
+    model = risk.fit_failure_model(features)
+    return risk.score_pending(model, features)
+
+
 # Reference SQL (DuckDB) for the jobs above that fix their own parameters.
 STAMP_LOAD_SQL = f"""SELECT * REPLACE (TIMESTAMP '{LOAD_TIME}' AS _loaded_at) FROM raw_employees"""
 
@@ -404,3 +446,10 @@ SELECT period_year, count(*) AS row_count FROM int_payroll_enriched GROUP BY per
 
 INCREMENTAL_LOAD_SINCE_SQL = f"""WITH {staging.STAGING_CTES_SQL}
 SELECT * FROM stg_transactions WHERE _loaded_at > TIMESTAMP '{WATERMARK_START}'"""
+
+PERSON_CLUSTERS_SQL = f"WITH RECURSIVE {staging.STAGING_CTES_SQL}{clusters.PERSON_CLUSTERS_SQL_TAIL}"
+
+APPROX_HEAVY_PAYEES_SQL = f"""WITH {staging.STAGING_CTES_SQL},
+p AS (SELECT employee_id FROM stg_transactions WHERE employee_id IS NOT NULL)
+SELECT employee_id, count(*) AS approx_rows FROM p GROUP BY employee_id
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM p)"""
