@@ -82,11 +82,11 @@ def stg_transactions(raw: DataFrame) -> DataFrame:
 # Reference SQL (DuckDB) for the three staging relations, written as CTEs
 # over the landed tables raw_employees, raw_pay_periods and raw_transactions.
 # Other reference queries start from these.
-_TOKENS_SQL = ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS)
+MISSING_TOKENS_SQL = ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS)
 
 
 def _nulled(c: str) -> str:
-    return f"CASE WHEN {c} IN ({_TOKENS_SQL}) THEN NULL ELSE {c} END"
+    return f"CASE WHEN {c} IN ({MISSING_TOKENS_SQL}) THEN NULL ELSE {c} END"
 
 
 STAGING_CTES_SQL = f"""
@@ -136,5 +136,5 @@ STG_EMPLOYEES_SQL = f"WITH {STAGING_CTES_SQL}\nSELECT * FROM stg_employees"
 STG_PAY_PERIODS_SQL = f"WITH {STAGING_CTES_SQL}\nSELECT * FROM stg_pay_periods"
 STG_TRANSACTIONS_SQL = f"WITH {STAGING_CTES_SQL}\nSELECT * FROM stg_transactions"
 DROP_NULL_KEYS_SQL = (
-    f"SELECT * FROM raw_transactions WHERE transaction_id NOT IN ({_TOKENS_SQL})"
+    f"SELECT * FROM raw_transactions WHERE transaction_id NOT IN ({MISSING_TOKENS_SQL})"
 )
