@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paymart.functions import null_missing_tokens
@@ -32,13 +32,12 @@ def full_refresh_load(
 ) -> int:
     """Replace ``table``'s rows and schema with ``df``; return the rows loaded.
 
-    The row count is observed during the write itself, with no second pass.
-    A load that fails while reading its source leaves the previous table
-    contents readable (see :mod:`paymart.sources.catalog`).
+    The count is taken from the new version just written; Parquet answers
+    it from file footers without reading the rows again. A load that fails
+    while reading its source leaves the previous table contents readable
+    (see :mod:`paymart.sources.catalog`).
     """
-    obs = Observation("rows_loaded")
-    publish_table(df.observe(obs, F.count(F.lit(1)).alias("rows")), table, database)
-    return int(obs.get["rows"])
+    return publish_table(df, table, database).count()
 
 
 def declare_staging(spark: SparkSession, database: str = RAW_DATABASE) -> None:
