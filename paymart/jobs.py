@@ -208,6 +208,10 @@ def gross_to_net_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return payrules.gross_to_net(runs, stage_landed(spark, data_dir).employees)
 
 
+def pay_calendar_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return payrules.pay_calendar_check(stage_landed(spark, data_dir).periods)
+
+
 def currency_mismatch_job(spark: SparkSession, data_dir: str) -> DataFrame:
     s = stage_landed(spark, data_dir)
     return payrules.currency_mismatch(s.transactions, s.employees)

@@ -39,6 +39,62 @@ def pay_calendar(
     )
 
 
+def pay_calendar_check(periods: DataFrame, days: int = 30, lag: int = 5) -> DataFrame:
+    """Landed periods against the fixed-length calendar rule.
+
+    The rule calendar starts at the earliest landed period start; period
+    ``PPnnnn`` is its ``n``-th period. Each landed row gets the rule's dates
+    and labels and ``matches_rule``, false when any of them differs or the
+    id does not follow the ``PP`` + digits pattern.
+    """
+    spark = periods.sparkSession
+    first = periods.agg(F.min("period_start").alias("s")).first()["s"]
+    number = F.regexp_extract("period_id", r"^PP(\d+)$", 1)
+    numbered = periods.withColumn(
+        "_n", F.when(number != "", number.cast("int"))
+    )
+    top = numbered.agg(F.max("_n")).first()[0]
+    if first is None or top is None:
+        expected = pay_calendar(spark, 0, dt.date(2000, 1, 1), days, lag)
+    else:
+        expected = pay_calendar(spark, top, first, days, lag)
+    rule = expected.select(
+        F.col("period_id").alias("_rule_id"),
+        F.col("period_start").alias("expected_start"),
+        F.col("period_end").alias("expected_end"),
+        F.col("pay_date").alias("expected_pay_date"),
+        F.col("period_year").alias("expected_year"),
+        F.col("period_month").alias("expected_month"),
+    )
+    joined = numbered.join(
+        rule, F.format_string("PP%04d", F.col("_n")) == rule["_rule_id"], "left"
+    )
+    same = [
+        F.col("period_start").eqNullSafe(F.col("expected_start")),
+        F.col("period_end").eqNullSafe(F.col("expected_end")),
+        F.col("pay_date").eqNullSafe(F.col("expected_pay_date")),
+        F.col("period_year").eqNullSafe(F.col("expected_year")),
+        F.col("period_month").eqNullSafe(F.col("expected_month")),
+    ]
+    matches = F.col("_rule_id").isNotNull()
+    for c in same:
+        matches = matches & c
+    return joined.select(
+        "period_id",
+        "period_start",
+        "expected_start",
+        "period_end",
+        "expected_end",
+        "pay_date",
+        "expected_pay_date",
+        "period_year",
+        "expected_year",
+        "period_month",
+        "expected_month",
+        matches.alias("matches_rule"),
+    )
+
+
 def assign_currency(employees: DataFrame, col: str = "country_code") -> DataFrame:
     """Employee id, country code and the country's currency label (USD if unknown)."""
     return employees.select("employee_id", col, currency_of(col).alias("currency_code"))
@@ -126,3 +182,23 @@ SELECT transaction_id, employee_id, period_id,
          AS net_pay_usd,
        {_CURRENCY_CASE} AS currency_code
 FROM d"""
+
+PAY_CALENDAR_CHECK_SQL = f"""WITH {STAGING_CTES_SQL},
+n AS (SELECT *, CASE WHEN regexp_matches(period_id, '^PP[0-9]+$')
+                     THEN CAST(substr(period_id, 3) AS INTEGER) END AS k
+      FROM stg_pay_periods),
+a AS (SELECT min(period_start) AS first FROM stg_pay_periods),
+e AS (SELECT n.*, CAST(a.first + INTERVAL (30 * (n.k - 1)) DAY AS DATE) AS expected_start FROM n, a)
+SELECT period_id, period_start, expected_start, period_end,
+       CAST(expected_start + INTERVAL 29 DAY AS DATE) AS expected_end,
+       pay_date, CAST(expected_start + INTERVAL 34 DAY AS DATE) AS expected_pay_date,
+       period_year, CAST(year(expected_start) AS INTEGER) AS expected_year,
+       period_month, CAST(month(expected_start) AS INTEGER) AS expected_month,
+       coalesce(k IS NOT NULL AND k >= 1
+         AND period_start IS NOT DISTINCT FROM expected_start
+         AND period_end IS NOT DISTINCT FROM CAST(expected_start + INTERVAL 29 DAY AS DATE)
+         AND pay_date IS NOT DISTINCT FROM CAST(expected_start + INTERVAL 34 DAY AS DATE)
+         AND period_year IS NOT DISTINCT FROM CAST(year(expected_start) AS INTEGER)
+         AND period_month IS NOT DISTINCT FROM CAST(month(expected_start) AS INTEGER), false)
+         AS matches_rule
+FROM e"""

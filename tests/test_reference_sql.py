@@ -50,6 +50,7 @@ CASES = {
     "assign_currency": (jobs.assign_currency_job, payrules.ASSIGN_CURRENCY_SQL),
     "gross_to_net": (jobs.gross_to_net_job, payrules.GROSS_TO_NET_SQL),
     "currency_mismatch": (jobs.currency_mismatch_job, payrules.CURRENCY_MISMATCH_SQL),
+    "pay_calendar_check": (jobs.pay_calendar_check_job, payrules.PAY_CALENDAR_CHECK_SQL),
     "latest_transaction_versions": (
         jobs.latest_transaction_versions_job, versions.LATEST_TRANSACTION_VERSIONS_SQL),
     "latest_employee_records": (
