@@ -10,6 +10,7 @@ from :func:`list_files` over a real folder.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,18 +24,20 @@ _FOLDER = r"^(.*/)[^/]+$"
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """Listing of every file under ``root``: path, size_bytes, modified_at.
 
-    Reads file metadata only (the content column is never selected).
+    Uses the Hadoop FileSystem listing (file metadata only, as Spark's own
+    file index does), so empty files are listed with size 0 rather than
+    skipped as the binaryFile source would.
     """
-    return (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", True)
-        .load(root)
-        .select(
-            "path",
-            F.col("length").alias("size_bytes"),
-            F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-        )
-    )
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    files = path.getFileSystem(conf).listFiles(path, True)
+    rows = []
+    while files.hasNext():
+        status = files.next()
+        stamp = dt.datetime.fromtimestamp(status.getModificationTime() / 1000, dt.timezone.utc)
+        rows.append((status.getPath().toString(), status.getLen(), stamp.replace(tzinfo=None)))
+    return spark.createDataFrame(rows, "path string, size_bytes bigint, modified_at timestamp_ntz")
 
 
 def landing_audit(

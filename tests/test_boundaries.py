@@ -60,12 +60,24 @@ def test_landing_audit_size_gate(spark):
     assert ready == {("S0000001", 1, 0, 2, False), ("S0000002", 1, 2, 0, False)}
 
 
-def test_list_files_reads_sizes(spark):
+def test_list_files_keeps_empty_files(spark):
     folder = tempfile.mkdtemp(prefix="landing-")
-    with open(os.path.join(folder, "employees.csv"), "w") as fh:
-        fh.write("x" * 150)
+    for name, size in (("employees.csv", 0), ("pay_periods.csv", 99), ("transactions.csv", 150)):
+        with open(os.path.join(folder, name), "w") as fh:
+            fh.write("x" * size)
     sizes = {os.path.basename(r.path): r.size_bytes for r in list_files(spark, folder).collect()}
-    assert sizes == {"employees.csv": 150}
+    assert sizes == {"employees.csv": 0, "pay_periods.csv": 99, "transactions.csv": 150}
+
+
+def test_refresh_from_landing_refuses_a_bad_delivery(spark):
+    from paymart.plans.refresh import AuditFailed, refresh_from_landing
+
+    folder = tempfile.mkdtemp(prefix="delivery-")
+    with open(os.path.join(folder, "employees.csv"), "w") as fh:
+        fh.write("employee_id\n" + "E1\n" * 60)
+    with pytest.raises(AuditFailed):
+        refresh_from_landing(spark, folder, "2026-05-01 02:00:00", database="refused_db")
+    assert not spark.catalog.databaseExists("refused_db")
 
 
 def test_csv_scan_binds_by_name_nulls_tokens_and_unescapes(spark):
@@ -162,3 +174,48 @@ def test_full_refresh_load_replaces_and_survives_failure(spark):
     with pytest.raises(Exception):
         full_refresh_load(broken, "boundary_target", "boundary_db")
     assert spark.table("boundary_db.boundary_target").count() == 3
+
+
+def _write(folder, name, header, rows):
+    with open(os.path.join(folder, name), "w") as fh:
+        fh.write(",".join(header) + "\n")
+        for r in rows:
+            fh.write(",".join(r) + "\n")
+
+
+def test_refresh_from_landing_end_to_end(spark):
+    from paymart.plans.refresh import QualityRulesFailed, refresh_from_landing
+
+    # Made-up delivery: two employees, two periods, three payments (one orphan).
+    folder = tempfile.mkdtemp(prefix="delivery-")
+    _write(folder, "employees.csv",
+           ["employee_id", "first_name", "last_name", "email", "country_code", "department",
+            "hire_date", "salary_usd", "is_active", "created_at"],
+           [["E1", "Ann", "Lee", "ann@x.test", "us", "HR", "2020-01-01", "60000", "True",
+             "2020-01-01T09:00:00"],
+            ["E2", "Bo", "Obi", "bo@x.test", "NG", "Sales", "2021-02-01", "36000", "False",
+             "2021-02-01 09:00:00"]])
+    _write(folder, "pay_periods.csv",
+           ["period_id", "period_start", "period_end", "pay_date", "period_year", "period_month"],
+           [["PP0001", "2024-01-01", "2024-01-30", "2024-02-04", "2024", "1"],
+            ["PP0002", "2024-01-31", "2024-02-29", "2024-03-05", "2024", "1"]])
+    _write(folder, "transactions.csv",
+           ["transaction_id", "employee_id", "period_id", "gross_pay_usd", "deductions_usd",
+            "net_pay_usd", "currency_code", "status", "processed_at"],
+           [["T1", "E1", "PP0001", "5000", "1000", "4000", "USD", "PROCESSED", "2024-02-04T10:00:00"],
+            ["T2", "E2", "PP0002", "3000", "600", "2400", "ngn", "processed", "2024-03-05T10:00:00"],
+            ["T3", "E9", "PP0002", "100", "20", "80", "USD", "PENDING", "2024-03-05T10:00:00"]])
+    report = refresh_from_landing(
+        spark, folder, "2026-05-01 02:00:00", strict=False,
+        raw_database="landing_raw", database="landing_models",
+    )
+    failures = {(r.model, r.column_name, r.rule): r.failures for r in report.collect()}
+    assert len(failures) == 13
+    assert failures[("stg_transactions", "employee_id", "relationships")] == 1
+    assert sum(failures.values()) == 1
+    summary = spark.table("landing_models.payroll_summary").collect()
+    assert sorted((r.country_code, r.transaction_count) for r in summary) == [("NG", 1), ("US", 1)]
+    with pytest.raises(QualityRulesFailed):
+        refresh_from_landing(spark, folder, "2026-05-01 02:00:00", strict=True,
+                             raw_database="landing_raw", database="landing_models")
+    assert spark.table("landing_models.country_totals").count() == 2
