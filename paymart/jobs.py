@@ -349,10 +349,8 @@ def upsert_transactions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current payments as of the cutoff, then merge every row loaded since."""
     txn = stage_landed(spark, data_dir).transactions
     cutoff = F.lit(UPSERT_CUTOFF).cast("timestamp_ntz")
-    publish_table(
-        versions.latest_transaction_versions(txn.where(F.col("_loaded_at") < cutoff)),
-        "current_transactions",
-    )
+    incremental.reset_current_table(spark)
+    incremental.upsert_transactions(spark, txn.where(F.col("_loaded_at") < cutoff))
     return incremental.upsert_transactions(spark, txn.where(F.col("_loaded_at") >= cutoff))
 
 

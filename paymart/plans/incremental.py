@@ -3,7 +3,8 @@
 Landed rows arrive in load batches. Instead of rebuilding everything,
 each batch touches only the rows it can change:
 
-* the current-payments table merges a batch by transaction id;
+* the current-payments table merges a batch by transaction id, rewriting
+  only the load months that hold an earlier version of a batch id;
 * a load watermark picks up only rows loaded after the last run;
 * the enriched fact recomputes payments that are new in the batch or
   whose employee or period was delivered again in it;
@@ -30,7 +31,13 @@ from paymart.operators.marts import SUMMARY_KEYS, payroll_summary
 from paymart.operators.versions import latest_versions
 from paymart.plans.models import Staged
 from paymart.schemas import ENRICHED_COLUMNS, STG_TRANSACTION_COLUMNS
-from paymart.sources.catalog import DEFAULT_DATABASE, publish_table, qualified
+from paymart.sources.catalog import (
+    DEFAULT_DATABASE,
+    ensure_database,
+    new_version_path,
+    publish_table,
+    qualified,
+)
 from paymart.session import checkpoint_dir
 
 
@@ -43,6 +50,39 @@ PAYMENT_STAMP = "_payment_loaded_at"
 
 # --- current payments ----------------------------------------------------
 
+VERSION_MONTH = "_load_month"
+
+
+def _version_month() -> F.Column:
+    return F.coalesce(F.date_format("_loaded_at", "yyyy-MM"), F.lit("unknown"))
+
+
+def _create_current_table(spark: SparkSession, full: str, batch: DataFrame) -> None:
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in batch.schema.fields)
+    root = new_version_path(spark, full.split(".")[-1], full.split(".")[0])
+    spark.sql(
+        f"CREATE TABLE {full} ({cols}, `{VERSION_MONTH}` string) USING parquet "
+        f"PARTITIONED BY (`{VERSION_MONTH}`) LOCATION '{root}'"
+    )
+
+
+def reset_current_table(
+    spark: SparkSession, table: str = "current_transactions", database: str = DEFAULT_DATABASE
+) -> None:
+    """Forget the catalog entry of a current-payments table (its files stay)."""
+    spark.sql(f"DROP TABLE IF EXISTS {qualified(table, database)}")
+
+
+def current_transactions(
+    spark: SparkSession, table: str = "current_transactions", database: str = DEFAULT_DATABASE
+) -> DataFrame:
+    """The current-payments table as payment columns, refreshed first (a stream's
+    batch writer runs in its own session)."""
+    full = qualified(table, database)
+    spark.catalog.refreshTable(full)
+    return spark.table(full).select(*STG_TRANSACTION_COLUMNS)
+
+
 def upsert_transactions(
     spark: SparkSession,
     batch: DataFrame,
@@ -53,18 +93,51 @@ def upsert_transactions(
 
     New ids are inserted; for known ids the version with the greater load
     stamp wins (distinct rows sharing the greatest stamp are all kept).
-    Only ids present in the batch are re-evaluated; the rest are copied.
+
+    The table is partitioned by the load month of each stored version. A
+    merge rewrites only the months that hold an earlier version of a batch
+    id, plus the batch's own months; every other month is left as it is.
+    The rewritten months go to a fresh folder and each month's partition is
+    then pointed at it, so a merge that stops part way leaves every month
+    readable, and running it again gives the same table.
     """
+    ensure_database(spark, database)
     full = qualified(table, database)
     batch = batch.select(*STG_TRANSACTION_COLUMNS)
     if not spark.catalog.tableExists(full):
-        return publish_table(latest_versions(batch, "transaction_id"), table, database)
+        _create_current_table(spark, full, batch)
     stored = spark.table(full)
     ids = batch.select(F.col("transaction_id").alias("_id")).distinct()
-    untouched = stored.join(ids, stored["transaction_id"] == ids["_id"], "left_anti")
-    touched = stored.join(ids, stored["transaction_id"] == ids["_id"], "left_semi")
-    merged = latest_versions(touched.unionByName(batch), "transaction_id")
-    return publish_table(untouched.unionByName(merged), table, database)
+    earlier = stored.join(ids, stored["transaction_id"] == ids["_id"], "left_semi")
+    # Months are few (one per calendar month of loads), so they are listed on the driver.
+    months = {r[0] for r in earlier.select(VERSION_MONTH).distinct().collect()}
+    months |= {r[0] for r in batch.select(_version_month()).distinct().collect()}
+    if not months:
+        return stored.select(*STG_TRANSACTION_COLUMNS)
+    touched = stored.where(F.col(VERSION_MONTH).isin(sorted(months))).drop(VERSION_MONTH)
+    merged = latest_versions(touched.unionByName(batch), "transaction_id").withColumn(
+        VERSION_MONTH, _version_month()
+    )
+    path = new_version_path(spark, table, database)
+    merged.write.mode("errorifexists").partitionBy(VERSION_MONTH).parquet(path)
+    written = {
+        r[0] for r in spark.read.parquet(path).select(VERSION_MONTH).distinct().collect()
+    }
+    existing = {
+        r[0].split("=", 1)[1] for r in spark.sql(f"SHOW PARTITIONS {full}").collect()
+    }
+    # Point months at their new rows first, then drop months left empty.
+    for month in sorted(written):
+        spec = f"PARTITION (`{VERSION_MONTH}` = '{month}')"
+        location = f"{path}/{VERSION_MONTH}={month}"
+        if month in existing:
+            spark.sql(f"ALTER TABLE {full} {spec} SET LOCATION '{location}'")
+        else:
+            spark.sql(f"ALTER TABLE {full} ADD {spec} LOCATION '{location}'")
+    for month in sorted((months & existing) - written):
+        spark.sql(f"ALTER TABLE {full} DROP IF EXISTS PARTITION (`{VERSION_MONTH}` = '{month}')")
+    spark.catalog.refreshTable(full)
+    return spark.table(full).select(*STG_TRANSACTION_COLUMNS)
 
 
 # --- load watermark ------------------------------------------------------

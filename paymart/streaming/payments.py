@@ -163,6 +163,8 @@ def stream_upsert_transactions(
     def merge(batch: DataFrame, _epoch: int) -> None:
         upsert_transactions(batch.sparkSession, batch, table, database)
 
+    # The batch writer runs in its own session; readers refresh the table (read_table).
+
     return (
         cleaned.writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(merge)

@@ -86,3 +86,41 @@ def test_watermark_never_returns_a_row_twice(spark):
     assert first.count() == 5
     second = incremental.incremental_load_since(spark, txn, "wm_test", "2025-01-02 00:00:00", "inc_test")
     assert second.count() == 0
+
+
+def test_upsert_rewrites_only_touched_months(spark):
+    from tests.builders import raw_transactions
+    from paymart.operators.staging import stg_transactions
+
+    old = stg_transactions(
+        raw_transactions(
+            spark,
+            [
+                ("A1", "E1", "PP0001", "10", "1", "9", "PENDING", "2024-01-05 02:00:00"),
+                ("B1", "E1", "PP0002", "10", "1", "9", "PROCESSED", "2024-02-05 02:00:00"),
+            ],
+        )
+    )
+    incremental.reset_current_table(spark, "months", "inc_test")
+    incremental.upsert_transactions(spark, old, "months", "inc_test")
+
+    def locations():
+        return {
+            r[0]: spark.sql(
+                f"DESCRIBE FORMATTED inc_test.months PARTITION ({r[0].replace('=', '=' + chr(39))}')"
+            ).where("col_name = 'Location'").first()[1]
+            for r in spark.sql("SHOW PARTITIONS inc_test.months").collect()
+        }
+
+    before = locations()
+    update = stg_transactions(
+        raw_transactions(
+            spark, [("A1", "E1", "PP0001", "10", "1", "9", "PROCESSED", "2024-03-05 02:00:00")]
+        )
+    )
+    merged = incremental.upsert_transactions(spark, update, "months", "inc_test")
+    after = locations()
+    assert after["_load_month=2024-02"] == before["_load_month=2024-02"]
+    assert "_load_month=2024-01" not in after
+    assert sorted((r.transaction_id, r.status) for r in merged.collect()) == [
+        ("A1", "PROCESSED"), ("B1", "PROCESSED")]

@@ -6,6 +6,7 @@ from paymart.operators.enrich import int_payroll_enriched
 from paymart.operators.marts import country_totals
 from paymart.operators.staging import stg_transactions
 from paymart.operators.versions import latest_transaction_versions
+from paymart.plans.incremental import current_transactions
 from paymart.sources.catalog import read_table
 from paymart.streaming import payments
 from tests.builders import raw_transactions
@@ -76,4 +77,4 @@ def test_upsert_stream_restart(spark):
 
     _, raw = _run_in_two_parts(spark, start)
     want = latest_transaction_versions(stg_transactions(raw))
-    assert_same_rows(read_table(spark, "s_current", "stream_test"), want)
+    assert_same_rows(current_transactions(spark, "s_current", "stream_test"), want)
