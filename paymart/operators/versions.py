@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paymart.operators.enrich import ENRICHED_CTES_SQL
 from paymart.operators.staging import STAGING_CTES_SQL
 from paymart.schemas import STG_EMPLOYEE_COLUMNS
 

@@ -23,6 +23,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -151,7 +152,7 @@ def read_watermark(spark: SparkSession, name: str, initial: str) -> dt.datetime
     path = _watermark_path(spark, name)
     try:
         log = spark.read.parquet(path)
-    except Exception:  # no watermark stored yet
+    except AnalysisException:  # no watermark stored yet
         return initial
     value = log.agg(F.max("watermark")).first()[0]
     return initial if value is None else value

@@ -63,15 +63,25 @@ def build_models(
     staged = publish_staging_views(spark, raw_database)
     enriched = store_enriched(staged, database)
     stored = store_marts(enriched, database)
-    rows = [
-        ("stg_employees", "view", staged.employees.count()),
-        ("stg_pay_periods", "view", staged.periods.count()),
-        ("stg_transactions", "view", staged.transactions.count()),
-        ("int_payroll_enriched", "table", enriched.count()),
-        ("payroll_summary", "table", stored["payroll_summary"].count()),
-        ("country_totals", "table", stored["country_totals"].count()),
+    models = [
+        ("stg_employees", "view", staged.employees),
+        ("stg_pay_periods", "view", staged.periods),
+        ("stg_transactions", "view", staged.transactions),
+        ("int_payroll_enriched", "table", enriched),
+        ("payroll_summary", "table", stored["payroll_summary"]),
+        ("country_totals", "table", stored["country_totals"]),
     ]
-    return spark.createDataFrame(rows, "model string, kind string, row_count bigint")
+    counts = [
+        df.agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("model"), F.lit(kind).alias("kind"), "row_count"
+        )
+        for name, kind, df in models
+    ]
+    result = counts[0]
+    for c in counts[1:]:
+        result = result.unionByName(c)
+    # One job counts all six; the small result is kept so callers do not recount.
+    return spark.createDataFrame(result.collect(), result.schema)
 
 
 def audit_inputs(landed: dict[str, DataFrame]) -> None:
