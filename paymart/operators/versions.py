@@ -235,3 +235,21 @@ x AS (SELECT t.transaction_id, t.period_id, t.status, p.pay_date, t._loaded_at,
              CAST(datediff('day', p.pay_date, CAST(t._loaded_at AS DATE)) AS INTEGER) AS days_late
       FROM stg_transactions t JOIN stg_pay_periods p ON t.period_id = p.period_id)
 SELECT * FROM x WHERE days_late > 7"""
+
+_TRACKED = ", ".join(TRACKED_EMPLOYEE_COLUMNS)
+_TRACKED_VALUES = ", ".join(c for c in TRACKED_EMPLOYEE_COLUMNS if c != "employee_id")
+
+EMPLOYEE_HISTORY_SNAPSHOT_SQL = f"""WITH {STAGING_CTES_SQL},
+r AS (SELECT DISTINCT {_TRACKED}, _loaded_at FROM stg_employees),
+s AS (SELECT employee_id, _loaded_at,
+             list(row({_TRACKED_VALUES}) ORDER BY {_TRACKED_VALUES}) AS st
+      FROM r GROUP BY employee_id, _loaded_at),
+c AS (SELECT employee_id, _loaded_at, st,
+             lag(st) OVER (PARTITION BY employee_id ORDER BY _loaded_at) AS prev FROM s),
+ch AS (SELECT employee_id, _loaded_at FROM c WHERE prev IS NULL OR prev IS DISTINCT FROM st),
+v AS (SELECT employee_id, _loaded_at AS valid_from,
+             lead(_loaded_at) OVER (PARTITION BY employee_id ORDER BY _loaded_at) AS valid_to
+      FROM ch)
+SELECT {", ".join("r." + c for c in TRACKED_EMPLOYEE_COLUMNS)},
+       v.valid_from, v.valid_to, v.valid_to IS NULL AS is_current
+FROM r JOIN v ON r.employee_id = v.employee_id AND r._loaded_at = v.valid_from"""

@@ -64,6 +64,8 @@ CASES = {
     "active_roster_by_country": (
         jobs.active_roster_by_country_job, versions.ACTIVE_ROSTER_BY_COUNTRY_SQL),
     "late_loaded_payments": (jobs.late_loaded_payments_job, versions.LATE_LOADED_PAYMENTS_SQL),
+    "employee_history_snapshot": (
+        jobs.employee_history_snapshot_job, versions.EMPLOYEE_HISTORY_SNAPSHOT_SQL),
     "landing_audit": (jobs.landing_audit_job, landing.LANDING_AUDIT_SQL),
     "landing_completeness": (jobs.landing_completeness_job, landing.LANDING_COMPLETENESS_SQL),
     "stamp_load": (jobs.stamp_load_job, jobs.STAMP_LOAD_SQL),
