@@ -37,3 +37,27 @@ def test_scan_reads_only_needed_columns(spark, sf001):
 def test_top_earners_limits_rows_before_the_shuffle(spark, sf001):
     plan = _plan(jobs.top_earners_by_country_job(spark, sf001))
     assert "WindowGroupLimit" in plan
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["int_payroll_enriched", "payroll_summary", "orphan_payments", "latest_employee_records",
+     "employees_without_payment", "quality_report"],
+)
+def test_sort_merge_path_gives_the_same_rows(spark, data_root, name):
+    """With broadcasts off (dimensions too large to ship), joins sort-merge with skew splits."""
+    import os
+
+    from tests.test_reference_sql import CASES
+    from tests.oracle import assert_matches_sql
+
+    data_dir = os.path.join(data_root, "odd")
+    job, sql = CASES[name]
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = job(spark, data_dir)
+        if name == "int_payroll_enriched":
+            assert "SortMergeJoin" in _plan(jobs.successful_payments_job(spark, data_dir))
+        assert_matches_sql(df, sql, data_dir)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
