@@ -13,6 +13,18 @@ from paymart.operators.staging import STAGING_CTES_SQL
 from paymart.schemas import COUNTRY_CURRENCY, DEFAULT_CURRENCY, MONEY
 
 
+def period_dates(first_start, index, days: int = 30, lag: int = 5) -> dict:
+    """The calendar rule for period ``index`` (from 0): start, end, pay date, year, month."""
+    start = F.date_add(first_start, index * days)
+    return {
+        "period_start": start,
+        "period_end": F.date_add(start, days - 1),
+        "pay_date": F.date_add(start, days - 1 + lag),
+        "period_year": F.year(start),
+        "period_month": F.month(start),
+    }
+
+
 def pay_calendar(
     spark: SparkSession,
     n: int = 12,
@@ -26,16 +38,11 @@ def pay_calendar(
     ``days - 1`` days later and is paid ``lag`` days after its end. Year and
     month are those of the start, so some months hold two periods.
     """
-    first = F.lit(str(start)).cast("date")
     i = F.col("id").cast("int")
-    period_start = F.date_add(first, i * days)
+    rule = period_dates(F.lit(str(start)).cast("date"), i, days, lag)
     return spark.range(n).select(
         F.format_string("PP%04d", i + 1).alias("period_id"),
-        period_start.alias("period_start"),
-        F.date_add(period_start, days - 1).alias("period_end"),
-        F.date_add(period_start, days - 1 + lag).alias("pay_date"),
-        F.year(period_start).alias("period_year"),
-        F.month(period_start).alias("period_month"),
+        *[c.alias(name) for name, c in rule.items()],
     )
 
 
@@ -47,39 +54,31 @@ def pay_calendar_check(periods: DataFrame, days: int = 30, lag: int = 5) -> Data
     and labels and ``matches_rule``, false when any of them differs or the
     id does not follow the ``PP`` + digits pattern.
     """
-    spark = periods.sparkSession
-    first = periods.agg(F.min("period_start").alias("s")).first()["s"]
+    first = periods.agg(F.min("period_start")).scalar()
     number = F.regexp_extract("period_id", r"^PP(\d+)$", 1)
-    numbered = periods.withColumn(
-        "_n", F.when(number != "", number.cast("int"))
-    )
-    top = numbered.agg(F.max("_n")).first()[0]
-    if first is None or top is None:
-        expected = pay_calendar(spark, 0, dt.date(2000, 1, 1), days, lag)
-    else:
-        expected = pay_calendar(spark, top, first, days, lag)
-    rule = expected.select(
-        F.col("period_id").alias("_rule_id"),
-        F.col("period_start").alias("expected_start"),
-        F.col("period_end").alias("expected_end"),
-        F.col("pay_date").alias("expected_pay_date"),
-        F.col("period_year").alias("expected_year"),
-        F.col("period_month").alias("expected_month"),
+    n = F.when(number != "", number.cast("int"))
+    rule = period_dates(first, n - 1, days, lag)
+    expected = {f"expected_{k}": v for k, v in rule.items()}
+    checked = periods.select(
+        "*",
+        expected["expected_period_start"].alias("expected_start"),
+        expected["expected_period_end"].alias("expected_end"),
+        expected["expected_pay_date"].alias("expected_pay_date"),
+        expected["expected_period_year"].alias("expected_year"),
+        expected["expected_period_month"].alias("expected_month"),
+        n.alias("_n"),
     )
-    joined = numbered.join(
-        rule, F.format_string("PP%04d", F.col("_n")) == rule["_rule_id"], "left"
-    )
-    same = [
-        F.col("period_start").eqNullSafe(F.col("expected_start")),
-        F.col("period_end").eqNullSafe(F.col("expected_end")),
-        F.col("pay_date").eqNullSafe(F.col("expected_pay_date")),
-        F.col("period_year").eqNullSafe(F.col("expected_year")),
-        F.col("period_month").eqNullSafe(F.col("expected_month")),
+    pairs = [
+        ("period_start", "expected_start"),
+        ("period_end", "expected_end"),
+        ("pay_date", "expected_pay_date"),
+        ("period_year", "expected_year"),
+        ("period_month", "expected_month"),
     ]
-    matches = F.col("_rule_id").isNotNull()
-    for c in same:
-        matches = matches & c
-    return joined.select(
+    matches = F.col("_n").isNotNull() & (F.col("_n") >= 1)
+    for got, want in pairs:
+        matches = matches & F.col(got).eqNullSafe(F.col(want))
+    return checked.select(
         "period_id",
         "period_start",
         "expected_start",
@@ -91,7 +90,7 @@ def pay_calendar_check(periods: DataFrame, days: int = 30, lag: int = 5) -> Data
         "expected_year",
         "period_month",
         "expected_month",
-        matches.alias("matches_rule"),
+        F.coalesce(matches, F.lit(False)).alias("matches_rule"),
     )
 
 
