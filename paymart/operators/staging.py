@@ -10,14 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paymart.functions import (
-    null_missing_tokens,
-    to_bool,
-    to_date,
-    to_int_half_up,
-    to_money,
-    to_timestamp_ntz,
-)
 from paymart.schemas import MISSING_TOKENS
 
 
@@ -29,54 +21,94 @@ def drop_null_keys(raw: DataFrame, key: str) -> DataFrame:
     return raw.where(~F.col(key).isin(list(MISSING_TOKENS)))
 
 
+# Staging is written once, as Spark SQL expressions over the landed text
+# columns. The DataFrame operators below apply them with ``selectExpr``, and
+# the published staging views use the same text, so a view always reads the
+# raw table current when it is queried. Token nulling comes first in every
+# expression.
+_SPARK_TOKENS = ", ".join("'" + t.replace("\\", "\\\\").replace("'", "\\'") + "'" for t in MISSING_TOKENS)
+
+
+def _n(col: str) -> str:
+    return f"CASE WHEN `{col}` IN ({_SPARK_TOKENS}) THEN NULL ELSE `{col}` END"
+
+
+def _int_half_up(col: str) -> str:
+    return f"CAST(round(CAST({_n(col)} AS DECIMAL(38,9)), 0) AS INT)"
+
+
+STAGING_SQL = {
+    "employees": (
+        f"{_n('employee_id')} IS NOT NULL",
+        [
+            f"{_n('employee_id')} AS employee_id",
+            f"{_n('first_name')} AS first_name",
+            f"{_n('last_name')} AS last_name",
+            f"concat({_n('first_name')}, ' ', {_n('last_name')}) AS full_name",
+            f"lower({_n('email')}) AS email",
+            f"upper({_n('country_code')}) AS country_code",
+            f"{_n('department')} AS department",
+            f"CAST({_n('hire_date')} AS DATE) AS hire_date",
+            f"CAST({_n('salary_usd')} AS DECIMAL(12,2)) AS salary_usd",
+            f"CAST({_n('is_active')} AS BOOLEAN) AS is_active",
+            f"CAST({_n('created_at')} AS TIMESTAMP_NTZ) AS created_at",
+            "_loaded_at",
+        ],
+    ),
+    "pay_periods": (
+        f"{_n('period_id')} IS NOT NULL",
+        [
+            f"{_n('period_id')} AS period_id",
+            f"CAST({_n('period_start')} AS DATE) AS period_start",
+            f"CAST({_n('period_end')} AS DATE) AS period_end",
+            f"CAST({_n('pay_date')} AS DATE) AS pay_date",
+            f"{_int_half_up('period_year')} AS period_year",
+            f"{_int_half_up('period_month')} AS period_month",
+            "_loaded_at",
+        ],
+    ),
+    "transactions": (
+        f"{_n('transaction_id')} IS NOT NULL",
+        [
+            f"{_n('transaction_id')} AS transaction_id",
+            f"{_n('employee_id')} AS employee_id",
+            f"{_n('period_id')} AS period_id",
+            f"CAST({_n('gross_pay_usd')} AS DECIMAL(12,2)) AS gross_pay_usd",
+            f"CAST({_n('deductions_usd')} AS DECIMAL(12,2)) AS deductions_usd",
+            f"CAST({_n('net_pay_usd')} AS DECIMAL(12,2)) AS net_pay_usd",
+            f"upper({_n('currency_code')}) AS currency_code",
+            f"upper({_n('status')}) AS status",
+            f"CAST({_n('processed_at')} AS TIMESTAMP_NTZ) AS processed_at",
+            "_loaded_at",
+        ],
+    ),
+}
+
+
+def _stage(raw: DataFrame, relation: str) -> DataFrame:
+    keep, exprs = STAGING_SQL[relation]
+    return raw.where(keep).selectExpr(*exprs)
+
+
+def staging_view_sql(relation: str, source_table: str) -> str:
+    """SELECT text of a staging relation over a landed catalog table."""
+    keep, exprs = STAGING_SQL[relation]
+    return f"SELECT {', '.join(exprs)} FROM {source_table} WHERE {keep}"
+
+
 def stg_employees(raw: DataFrame) -> DataFrame:
     """Typed employee rows: full name, lower-case email, upper-case country."""
-    r = null_missing_tokens(raw)
-    return r.where(F.col("employee_id").isNotNull()).select(
-        "employee_id",
-        "first_name",
-        "last_name",
-        F.concat(F.col("first_name"), F.lit(" "), F.col("last_name")).alias("full_name"),
-        F.lower("email").alias("email"),
-        F.upper("country_code").alias("country_code"),
-        "department",
-        to_date("hire_date").alias("hire_date"),
-        to_money("salary_usd").alias("salary_usd"),
-        to_bool("is_active").alias("is_active"),
-        to_timestamp_ntz("created_at").alias("created_at"),
-        "_loaded_at",
-    )
+    return _stage(raw, "employees")
 
 
 def stg_pay_periods(raw: DataFrame) -> DataFrame:
     """Typed pay calendar rows: three dates, year and month as int."""
-    r = null_missing_tokens(raw)
-    return r.where(F.col("period_id").isNotNull()).select(
-        "period_id",
-        to_date("period_start").alias("period_start"),
-        to_date("period_end").alias("period_end"),
-        to_date("pay_date").alias("pay_date"),
-        to_int_half_up("period_year").alias("period_year"),
-        to_int_half_up("period_month").alias("period_month"),
-        "_loaded_at",
-    )
+    return _stage(raw, "pay_periods")
 
 
 def stg_transactions(raw: DataFrame) -> DataFrame:
     """Typed payment rows: amounts in cents, upper-case currency and status."""
-    r = null_missing_tokens(raw)
-    return r.where(F.col("transaction_id").isNotNull()).select(
-        "transaction_id",
-        "employee_id",
-        "period_id",
-        to_money("gross_pay_usd").alias("gross_pay_usd"),
-        to_money("deductions_usd").alias("deductions_usd"),
-        to_money("net_pay_usd").alias("net_pay_usd"),
-        F.upper("currency_code").alias("currency_code"),
-        F.upper("status").alias("status"),
-        to_timestamp_ntz("processed_at").alias("processed_at"),
-        "_loaded_at",
-    )
+    return _stage(raw, "transactions")
 
 
 # Reference SQL (DuckDB) for the three staging relations, written as CTEs

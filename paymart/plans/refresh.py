@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paymart.operators.quality import quality_report
-from paymart.plans.models import Staged, stage, store_enriched, store_marts
-from paymart.sources.catalog import DEFAULT_DATABASE, publish_table, publish_view, qualified
+from paymart.plans.models import Staged, store_enriched, store_marts
+from paymart.operators.staging import staging_view_sql
+from paymart.sources.catalog import DEFAULT_DATABASE, ensure_database, publish_table, qualified
 from paymart.sources.csvio import csv_scan
 from paymart.sources.landing import landing_audit, list_files
 from paymart.sources.loads import RAW_DATABASE, load_staging
@@ -39,15 +40,25 @@ class QualityRulesFailed(RuntimeError):
 
 
 def publish_staging_views(
-    spark: SparkSession, raw_database: str = RAW_DATABASE
+    spark: SparkSession,
+    raw_database: str = RAW_DATABASE,
+    database: str = DEFAULT_DATABASE,
 ) -> Staged:
-    """(Re)publish the three staging views over the current raw tables."""
-    raw = {name: spark.table(qualified(name, raw_database)) for name in RAW_SCHEMAS}
-    staged = stage(raw)
+    """Publish the three staging views over the raw tables.
+
+    The views are SQL text over the raw catalog tables, so each read sees
+    the raw table current at that moment, also after a later load.
+    """
+    ensure_database(spark, database)
+    views = {}
+    for relation, view in STAGING_VIEWS.items():
+        body = staging_view_sql(relation, qualified(relation, raw_database))
+        spark.sql(f"CREATE OR REPLACE VIEW {qualified(view, database)} AS {body}")
+        views[relation] = spark.table(qualified(view, database))
     return Staged(
-        employees=publish_view(staged.employees, STAGING_VIEWS["employees"]),
-        periods=publish_view(staged.periods, STAGING_VIEWS["pay_periods"]),
-        transactions=publish_view(staged.transactions, STAGING_VIEWS["transactions"]),
+        employees=views["employees"],
+        periods=views["pay_periods"],
+        transactions=views["transactions"],
     )
 
 
@@ -60,7 +71,7 @@ def build_models(
 
     Returns (model, kind, row_count) for the six models.
     """
-    staged = publish_staging_views(spark, raw_database)
+    staged = publish_staging_views(spark, raw_database, database)
     enriched = store_enriched(staged, database)
     stored = store_marts(enriched, database)
     models = [
@@ -109,7 +120,10 @@ def refresh_warehouse(
     audit_inputs(landed)
     load_staging(spark, landed, loaded_at, raw_database)
     build_models(spark, raw_database, database)
-    report = quality_report(spark.table("stg_employees"), spark.table("stg_transactions"))
+    report = quality_report(
+        spark.table(qualified("stg_employees", database)),
+        spark.table(qualified("stg_transactions", database)),
+    )
     stored = publish_table(report, "quality_report", database)
     if strict:
         failed = stored.where(~F.col("passed")).select("model", "column_name", "rule").collect()

@@ -41,7 +41,7 @@ def test_restart_after_a_stop_inside_a_replacement(spark):
     from paymart.sources.loads import load_staging
 
     load_staging(spark, _landed(spark), T, "rs_raw")
-    staged = refresh.publish_staging_views(spark, "rs_raw")
+    staged = refresh.publish_staging_views(spark, "rs_raw", "rs")
     broken = staged.enriched().withColumn("status", F.raise_error(F.lit("stopped")))
     try:
         publish_table(broken, "int_payroll_enriched", "rs")
@@ -94,3 +94,15 @@ def test_marts_reconcile_on_every_country_and_year(spark, sf01):
     result = jobs.reconcile_marts_job(spark, sf01)
     assert result.count() > 0
     assert result.where(~F.col("matches")).count() == 0
+
+
+def test_views_read_the_current_raw_tables(spark):
+    from paymart.sources.loads import load_staging
+
+    landed = _landed(spark)
+    load_staging(spark, landed, T, "vw_raw")
+    refresh.publish_staging_views(spark, "vw_raw", "vw")
+    assert spark.table("vw.stg_transactions").count() == 8
+    landed["transactions"] = landed["transactions"].where("transaction_id <> 'T1'")
+    load_staging(spark, landed, T, "vw_raw")
+    assert spark.table("vw.stg_transactions").count() == 7
