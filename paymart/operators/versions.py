@@ -115,10 +115,11 @@ def employees_without_payment(
         .distinct()
     )
     cond = (eligible["employee_id"] == paid["_e"]) & (eligible["period_id"] == paid["_p"])
+    # A conflicting latest delivery can give one pair two qualifying rows: keep the smallest.
     return (
         eligible.join(paid, cond, "left_anti")
-        .select("employee_id", "period_id", "period_end", "hire_date")
-        .distinct()
+        .groupBy("employee_id", "period_id")
+        .agg(F.min("period_end").alias("period_end"), F.min("hire_date").alias("hire_date"))
     )
 
 
@@ -226,9 +227,10 @@ EMPLOYEES_WITHOUT_PAYMENT_SQL = f"""WITH {STAGING_CTES_SQL}, {_LATEST_EMP_CTE},
 cal AS (SELECT DISTINCT period_id, period_end FROM stg_pay_periods),
 act AS (SELECT DISTINCT employee_id, hire_date FROM latest_emp WHERE is_active = true),
 paid AS (SELECT DISTINCT employee_id, period_id FROM stg_transactions WHERE status = 'PROCESSED')
-SELECT DISTINCT a.employee_id, c.period_id, c.period_end, a.hire_date
+SELECT a.employee_id, c.period_id, min(c.period_end) AS period_end, min(a.hire_date) AS hire_date
 FROM act a JOIN cal c ON a.hire_date IS NULL OR a.hire_date <= c.period_end
-WHERE NOT EXISTS (SELECT 1 FROM paid x WHERE x.employee_id = a.employee_id AND x.period_id = c.period_id)"""
+WHERE NOT EXISTS (SELECT 1 FROM paid x WHERE x.employee_id = a.employee_id AND x.period_id = c.period_id)
+GROUP BY a.employee_id, c.period_id"""
 
 ACTIVE_ROSTER_BY_COUNTRY_SQL = f"""WITH {STAGING_CTES_SQL}, {_LATEST_EMP_CTE}
 SELECT country_code, department,
