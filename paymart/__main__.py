@@ -25,7 +25,7 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="paymart")
     parser.add_argument("job", nargs="?", help="job name, e.g. payroll_summary")
     parser.add_argument("data_dir", nargs="?", help="folder of landed Parquet tables")
-    parser.add_argument("--out", help="write the result here as Parquet instead of showing it")
+    parser.add_argument("--out", help="write the result as Parquet into this new folder")
     parser.add_argument("--rows", type=int, default=20, help="rows to show")
     parser.add_argument("--master", help="Spark master for local runs, e.g. local[8]")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
@@ -39,7 +39,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(master=args.master)
     result = found[args.job](spark, args.data_dir)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(args.rows, truncate=False)
     return 0

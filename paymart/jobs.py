@@ -312,9 +312,10 @@ def refresh_warehouse_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_mart_csv_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the monthly summary as headed CSV and read the files back as text."""
+    """Write the monthly summary as headed CSV into a new export folder and read it back."""
     summary = payroll_summary_job(spark, data_dir)
-    out = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/exports/payroll_summary_csv"
+    root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    out = f"{root}/exports/payroll_summary_csv/{uuid.uuid4().hex}"
     csvio.csv_sink(summary, out)
     return csvio.csv_scan(spark, out, tokens=("",))
 

@@ -38,9 +38,9 @@ def payment_features(latest_enriched: DataFrame) -> DataFrame:
     processed = (F.col("status") == "PROCESSED").cast("int")
     # Payee history: payments of the same payee in earlier periods only.
     per_period = latest_enriched.groupBy("employee_id", "period_id").agg(
-        F.sum(failed).alias("_f"), F.sum(processed).alias("_p")
+        F.sum(failed).alias("_f"), F.sum(processed).alias("_p"), F.min("pay_date").alias("_paid")
     )
-    w = Window.partitionBy("employee_id").orderBy("period_id").rowsBetween(
+    w = Window.partitionBy("employee_id").orderBy("_paid", "period_id").rowsBetween(
         Window.unboundedPreceding, -1
     )
     history = per_period.select(
