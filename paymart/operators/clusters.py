@@ -3,8 +3,9 @@
 Connected components of the bipartite graph employee id - email, found by
 min-label propagation: every id starts with its own id as label; each
 round gives every email the smallest label of its ids and every id the
-smallest label of its emails. Rounds repeat until no label changes (the
-number of rounds grows with the longest chain, not with the data). No
+smallest label of its emails, then the label of that label (pointer
+jumping). Rounds repeat until no label changes; their number grows with
+the logarithm of the longest chain, not with the data. No
 step expands the ids sharing an email into pairs, so an email shared by
 many ids costs one grouped minimum, not a quadratic join. Labels are
 checkpointed every round to keep the plan short.
@@ -41,10 +42,25 @@ def person_clusters(employees: DataFrame, max_rounds: int = 100) -> DataFrame:
             .groupBy("employee_id")
             .agg(F.min("email_label").alias("offered"))
         )
-        updated = labels.join(offered, "employee_id", "left").select(
+        stepped = labels.join(offered, "employee_id", "left").select(
             "employee_id",
-            F.least("label", F.coalesce("offered", "label")).alias("label"),
-            (F.col("offered") < F.col("label")).alias("_changed"),
+            "label",
+            F.least("label", F.coalesce("offered", "label")).alias("_new"),
+        )
+        # Pointer jumping: take the label of the new label too, so long chains
+        # collapse in a logarithmic number of rounds.
+        parents = stepped.select(
+            F.col("employee_id").alias("_pid"), F.col("_new").alias("_plabel")
+        )
+        jumped = stepped.join(parents, stepped["_new"] == parents["_pid"], "left")
+        updated = jumped.select(
+            "employee_id",
+            F.least("_new", F.coalesce("_plabel", "_new")).alias("label_next"),
+            "label",
+        ).select(
+            "employee_id",
+            F.col("label_next").alias("label"),
+            (F.col("label_next") < F.col("label")).alias("_changed"),
         ).checkpoint()
         labels = updated.select("employee_id", "label")
         if not updated.where(F.col("_changed")).take(1):

@@ -63,8 +63,9 @@ def publish_table(
 
 
 def _point_table_at(spark, full, path, schema, partition_by) -> None:
-    # Partition columns are inferred from the folder layout of a partitioned write.
-    parts = ""
+    # Declared columns spare Spark a schema inference pass over the new folder;
+    # partitioned layouts are still discovered from their folders.
+    parts = "" if partition_by else f"({schema.toDDL()})"
     if spark.catalog.tableExists(full):
         current = spark.table(full).schema
         if current == schema and not partition_by:
@@ -72,13 +73,13 @@ def _point_table_at(spark, full, path, schema, partition_by) -> None:
             spark.sql(f"REFRESH TABLE {full}")
             return
         side = f"{full}__incoming_{uuid.uuid4().hex[:8]}"
-        spark.sql(f"CREATE TABLE {side} USING parquet {parts} LOCATION '{path}'")
+        spark.sql(f"CREATE TABLE {side} {parts} USING parquet LOCATION '{path}'")
         if partition_by:
             spark.sql(f"ALTER TABLE {side} RECOVER PARTITIONS")
         spark.sql(f"DROP TABLE {full}")
         spark.sql(f"ALTER TABLE {side} RENAME TO {full}")
     else:
-        spark.sql(f"CREATE TABLE {full} USING parquet {parts} LOCATION '{path}'")
+        spark.sql(f"CREATE TABLE {full} {parts} USING parquet LOCATION '{path}'")
         if partition_by:
             spark.sql(f"ALTER TABLE {full} RECOVER PARTITIONS")
     spark.sql(f"REFRESH TABLE {full}")

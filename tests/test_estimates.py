@@ -160,3 +160,15 @@ def test_failure_model_scores_every_pending_payment(spark, sf01):
     )
     auc = risk.held_out_auc(features)
     assert 0.0 <= auc <= 1.0
+
+
+def test_person_clusters_long_chain(spark):
+    # Made-up ids: E00-E01 share m0, E01-E02 share m1, ... one chain of 40 ids.
+    rows = []
+    for i in range(40):
+        rows.append((f"E{i:02d}", "x", "y", f"m{i}@x", "US", "HR", "1", "true"))
+        if i:
+            rows.append((f"E{i:02d}", "x", "y", f"m{i - 1}@x", "US", "HR", "1", "true"))
+    emp = stg_employees(raw_employees(spark, list(reversed(rows))))
+    got = {r.employee_id: (r.cluster_id, r.cluster_size) for r in clusters.person_clusters(emp).collect()}
+    assert got == {f"E{i:02d}": ("E00", 40) for i in range(40)}
