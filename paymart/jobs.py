@@ -340,28 +340,10 @@ def jdbc_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- incremental upkeep -------------------------------------------------
 
-UPSERT_CUTOFF = "2025-01-01 00:00:00"
-WATERMARK_START = "2025-06-01 00:00:00"
 # Load days applied one batch at a time after the backfill of everything earlier.
 DAILY_BATCHES = 3
 
 
-def upsert_transactions_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current payments as of the cutoff, then merge every row loaded since."""
-    txn = stage_landed(spark, data_dir).transactions
-    cutoff = F.lit(UPSERT_CUTOFF).cast("timestamp_ntz")
-    incremental.reset_current_table(spark)
-    incremental.upsert_transactions(spark, txn.where(F.col("_loaded_at") < cutoff))
-    return incremental.upsert_transactions(spark, txn.where(F.col("_loaded_at") >= cutoff))
-
-
-def incremental_load_since_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """First run of a new pickup: rows loaded after the starting watermark."""
-    txn = stage_landed(spark, data_dir).transactions
-    name = f"payments_since_{uuid.uuid4().hex[:8]}"
-    return incremental.incremental_load_since(spark, txn, name, WATERMARK_START)
-
-
 def _backfill_then_daily(spark: SparkSession, data_dir: str, summary_table: str | None):
     staged = stage_landed(spark, data_dir)
     days = sorted(r["day"] for r in incremental.load_days(staged).collect())
@@ -447,8 +429,6 @@ FROM s"""
 WRITE_ENRICHED_BY_YEAR_SQL = f"""WITH {enrich.ENRICHED_CTES_SQL}
 SELECT period_year, count(*) AS row_count FROM int_payroll_enriched GROUP BY period_year"""
 
-INCREMENTAL_LOAD_SINCE_SQL = f"""WITH {staging.STAGING_CTES_SQL}
-SELECT * FROM stg_transactions WHERE _loaded_at > TIMESTAMP '{WATERMARK_START}'"""
 
 PERSON_CLUSTERS_SQL = f"WITH RECURSIVE {staging.STAGING_CTES_SQL}{clusters.PERSON_CLUSTERS_SQL_TAIL}"
 

@@ -75,8 +75,6 @@ CASES = {
     "export_mart_csv": (jobs.export_mart_csv_job, jobs.EXPORT_MART_CSV_SQL),
     "write_enriched_by_year": (jobs.write_enriched_by_year_job, jobs.WRITE_ENRICHED_BY_YEAR_SQL),
     "jdbc_export": (jobs.jdbc_export_job, marts.COUNTRY_TOTALS_SQL),
-    "upsert_transactions": (jobs.upsert_transactions_job, versions.LATEST_TRANSACTION_VERSIONS_SQL),
-    "incremental_load_since": (jobs.incremental_load_since_job, jobs.INCREMENTAL_LOAD_SINCE_SQL),
     "incremental_enrich": (jobs.incremental_enrich_job, enrich.INT_PAYROLL_ENRICHED_SQL),
     "refresh_affected_summary": (jobs.refresh_affected_summary_job, marts.PAYROLL_SUMMARY_SQL),
     "approx_heavy_payees": (jobs.approx_heavy_payees_job, jobs.APPROX_HEAVY_PAYEES_SQL),
