@@ -9,6 +9,8 @@ return the stored table.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from paymart.operators import (
@@ -23,16 +25,12 @@ from paymart.operators import (
     staging,
     versions,
 )
-from paymart.plans.models import stage_landed, store_enriched
-import uuid
-
-from pyspark.sql import functions as F
-
 from paymart.plans import incremental, refresh
+from paymart.plans.models import stage_landed, store_enriched
+from paymart.schemas import COUNTRY_CODES, PAYMENT_STATUSES
 from paymart.sources import csvio, jdbc, landing, loads
 from paymart.sources.catalog import publish_table
 from paymart.sources.landed import read_landed
-from paymart.schemas import COUNTRY_CODES, PAYMENT_STATUSES
 
 
 # --- staging -------------------------------------------------------------
@@ -345,6 +343,7 @@ DAILY_BATCHES = 3
 
 
 def _backfill_then_daily(spark: SparkSession, data_dir: str, summary_table: str | None):
+    """One full build up to the last few load days, then one batch per remaining day."""
     staged = stage_landed(spark, data_dir)
     days = sorted(r["day"] for r in incremental.load_days(staged).collect())
     split = max(len(days) - DAILY_BATCHES, 1)
