@@ -39,8 +39,14 @@ def stage_landed(spark: SparkSession, data_dir: str) -> Staged:
 
 
 def store_enriched(staged: Staged, database: str = DEFAULT_DATABASE) -> DataFrame:
-    """Write the enriched fact once; both marts then read the stored table."""
-    return publish_table(staged.enriched(), "int_payroll_enriched", database)
+    """Write the enriched fact once; both marts then read the stored table.
+
+    Rows are sorted within each task by year, month and country (no extra
+    shuffle), so the Parquet min/max statistics let filtered reads skip row
+    groups.
+    """
+    ordered = staged.enriched().sortWithinPartitions("period_year", "period_month", "country_code")
+    return publish_table(ordered, "int_payroll_enriched", database)
 
 
 def store_marts(enriched: DataFrame, database: str = DEFAULT_DATABASE) -> dict[str, DataFrame]:
