@@ -106,3 +106,16 @@ def test_views_read_the_current_raw_tables(spark):
     landed["transactions"] = landed["transactions"].where("transaction_id <> 'T1'")
     load_staging(spark, landed, T, "vw_raw")
     assert spark.table("vw.stg_transactions").count() == 7
+
+
+def test_enriched_keeps_payment_count_when_dimension_keys_are_unique(spark, sf01):
+    from paymart.operators.enrich import int_payroll_enriched
+    from paymart.operators.risk import one_row_per_period
+    from paymart.operators.versions import latest_employee_records
+    from paymart.plans.models import stage_landed
+
+    s = stage_landed(spark, sf01)
+    employees = latest_employee_records(s.employees)
+    assert employees.count() == employees.select("employee_id").distinct().count()
+    enriched = int_payroll_enriched(s.transactions, employees, one_row_per_period(s.periods))
+    assert enriched.count() == s.transactions.count()
