@@ -163,25 +163,72 @@ def employee_history_snapshot(employees: DataFrame) -> DataFrame:
     tracked rows. A stamp whose state equals the previous stamp's state
     continues the versions in force; otherwise each of its rows starts a
     version valid from that stamp until the next change.
+
+    Two states are compared exactly with anti joins (null-safe on every
+    tracked column): a stamp changes when it holds a row the previous stamp
+    lacks, or lacks one it held. No set of rows is ever gathered into one
+    value, so a heavily re-delivered employee stays spread over tasks.
     """
     tracked = list(TRACKED_EMPLOYEE_COLUMNS)
+    values = [c for c in tracked if c != "employee_id"]
     rows = employees.select(*tracked, "_loaded_at").distinct()
-    states = rows.groupBy("employee_id", "_loaded_at").agg(
-        F.array_sort(F.collect_set(F.struct(*tracked))).alias("_state")
-    )
     by_time = Window.partitionBy("employee_id").orderBy("_loaded_at")
-    changes = states.withColumn("_prev", F.lag("_state").over(by_time)).where(
-        F.col("_prev").isNull() | (F.col("_prev") != F.col("_state"))
+    steps = (
+        rows.select("employee_id", "_loaded_at")
+        .distinct()
+        .withColumn("_prev", F.lag("_loaded_at").over(by_time))
     )
+
+    def aliased(prefix: str) -> DataFrame:
+        return rows.select(
+            *[F.col(c).alias(f"{prefix}{c}") for c in tracked],
+            F.col("_loaded_at").alias(f"{prefix}at"),
+        )
+
+    def same_values(left: DataFrame, prefix: str):
+        cond = None
+        for c in values:
+            eq = left[c].eqNullSafe(F.col(f"{prefix}{c}"))
+            cond = eq if cond is None else cond & eq
+        return cond
+
+    # Rows of a stamp that the previous stamp did not hold (every row of a first stamp).
+    current = rows.join(steps, ["employee_id", "_loaded_at"])
+    before = aliased("_p_")
+    added = current.join(
+        before,
+        (current["employee_id"] == before["_p_employee_id"])
+        & (current["_prev"] == before["_p_at"])
+        & same_values(current, "_p_"),
+        "left_anti",
+    ).select("employee_id", "_loaded_at")
+    # Rows of the previous stamp that a stamp no longer holds.
+    successor = steps.where(F.col("_prev").isNotNull()).select(
+        F.col("employee_id").alias("_s_employee_id"),
+        F.col("_prev").alias("_s_prev"),
+        F.col("_loaded_at").alias("_s_at"),
+    )
+    held = rows.join(
+        successor,
+        (rows["employee_id"] == successor["_s_employee_id"])
+        & (rows["_loaded_at"] == successor["_s_prev"]),
+    )
+    after = aliased("_n_")
+    dropped = held.join(
+        after,
+        (held["employee_id"] == after["_n_employee_id"])
+        & (held["_s_at"] == after["_n_at"])
+        & same_values(held, "_n_"),
+        "left_anti",
+    ).select("employee_id", F.col("_s_at").alias("_loaded_at"))
+
+    changes = added.unionByName(dropped).distinct()
     changes = changes.withColumn("valid_to", F.lead("_loaded_at").over(by_time))
-    return changes.select(
-        F.explode("_state").alias("_v"),
+    versions = rows.join(changes, ["employee_id", "_loaded_at"])
+    return versions.select(
+        *tracked,
         F.col("_loaded_at").alias("valid_from"),
         "valid_to",
-    ).select(
-        *[F.col(f"_v.{c}").alias(c) for c in tracked],
-        "valid_from",
-        "valid_to",
         F.col("valid_to").isNull().alias("is_current"),
     )
 

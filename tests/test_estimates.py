@@ -172,3 +172,41 @@ def test_person_clusters_long_chain(spark):
     emp = stg_employees(raw_employees(spark, list(reversed(rows))))
     got = {r.employee_id: (r.cluster_id, r.cluster_size) for r in clusters.person_clusters(emp).collect()}
     assert got == {f"E{i:02d}": ("E00", 40) for i in range(40)}
+
+
+def test_history_snapshot_changes_back_and_forth(spark):
+    # Made-up deliveries of one employee: same, changed, changed back, a second
+    # differing row added, then removed again.
+    def row(dept, stamp):
+        return ("E1", "Ann", "Lee", "ann@x", "US", dept, "60000", "true", stamp)
+
+    raw = raw_employees(
+        spark,
+        [
+            row("HR", "2025-01-01 00:00:00"),
+            row("HR", "2025-01-02 00:00:00"),
+            row("Sales", "2025-01-03 00:00:00"),
+            row("HR", "2025-01-04 00:00:00"),
+            row("HR", "2025-01-05 00:00:00"),
+            row("Legal", "2025-01-05 00:00:00"),
+            row("HR", "2025-01-06 00:00:00"),
+            row("HR", "2025-01-06 00:00:00"),
+        ],
+    )
+    emp = stg_employees(raw)
+    got = sorted(
+        (r.department, str(r.valid_from)[:10], str(r.valid_to)[:10] if r.valid_to else None,
+         r.is_current)
+        for r in versions.employee_history_snapshot(emp).collect()
+    )
+    assert got == sorted([
+        ("HR", "2025-01-01", "2025-01-03", False),
+        ("Sales", "2025-01-03", "2025-01-04", False),
+        ("HR", "2025-01-04", "2025-01-05", False),
+        ("HR", "2025-01-05", "2025-01-06", False),
+        ("Legal", "2025-01-05", "2025-01-06", False),
+        ("HR", "2025-01-06", None, True),
+    ])
+    tracked = list(versions.TRACKED_EMPLOYEE_COLUMNS)
+    brute = _history_brute([r.asDict() for r in emp.collect()], tracked)
+    assert sorted((tuple(r) for r in versions.employee_history_snapshot(emp).collect()), key=repr) == brute
