@@ -25,7 +25,7 @@ from paymart.operators import (
     staging,
     versions,
 )
-from paymart.plans import incremental, refresh
+from paymart.plans import incremental, quarantine, refresh
 from paymart.plans.models import stage_landed, store_enriched
 from paymart.schemas import COUNTRY_CODES, PAYMENT_STATUSES
 from paymart.sources import csvio, jdbc, landing, loads
@@ -146,15 +146,9 @@ def reconcile_marts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_bad_transactions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write clean and quarantined payments to two tables; return the quarantine."""
     s = stage_landed(spark, data_dir)
-    tagged = quality.persist_for_reuse(
-        quality.tag_bad_transactions(s.transactions, s.employees, s.periods)
-    )
-    try:
-        clean, bad = quality.split_quarantine(tagged)
-        publish_table(clean, "clean_transactions")
-        return publish_table(bad, "quarantined_transactions")
-    finally:
-        tagged.unpersist()
+    tagged = quality.tag_bad_transactions(s.transactions, s.employees, s.periods)
+    _, quarantined = quarantine.publish_quarantine(tagged)
+    return quarantined
 
 
 # --- reports -------------------------------------------------------------

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -272,11 +271,6 @@ def split_quarantine(tagged: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean, bad
 
 
-def persist_for_reuse(df: DataFrame) -> DataFrame:
-    """Keep a result that feeds two writes; lost blocks are recomputed."""
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
-
-
 # Reference SQL (DuckDB) for the rules and rule-driven reports.
 CHECK_UNIQUE_EMAIL_SQL = f"""WITH {STAGING_CTES_SQL}
 SELECT email AS unique_field, count(*) AS n_records FROM stg_employees

@@ -62,6 +62,20 @@ def publish_table(
     return spark.table(full)
 
 
+def point_table_at(
+    spark: SparkSession, name: str, path: str, schema, database: str = DEFAULT_DATABASE
+) -> DataFrame:
+    """Point table ``name`` at an already written Parquet folder with ``schema``.
+
+    Declared columns are read from the files; extra columns in the files
+    are ignored. Returns the table.
+    """
+    ensure_database(spark, database)
+    full = qualified(name, database)
+    _point_table_at(spark, full, path, schema, None)
+    return spark.table(full)
+
+
 def _point_table_at(spark, full, path, schema, partition_by) -> None:
     # Declared columns spare Spark a schema inference pass over the new folder;
     # partitioned layouts are still discovered from their folders.

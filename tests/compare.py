@@ -3,9 +3,13 @@
 from collections import Counter
 
 
+def _hashable(v):
+    return tuple(_hashable(x) for x in v) if isinstance(v, list) else v
+
+
 def rows(df, columns=None):
     cols = columns or df.columns
-    return Counter(tuple(r) for r in df.select(*cols).collect())
+    return Counter(tuple(_hashable(v) for v in r) for r in df.select(*cols).collect())
 
 
 def assert_same_rows(got, want):

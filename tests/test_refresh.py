@@ -119,3 +119,17 @@ def test_enriched_keeps_payment_count_when_dimension_keys_are_unique(spark, sf01
     assert employees.count() == employees.select("employee_id").distinct().count()
     enriched = int_payroll_enriched(s.transactions, employees, one_row_per_period(s.periods))
     assert enriched.count() == s.transactions.count()
+
+
+def test_quarantine_tables_from_one_write(spark, sf001):
+    from paymart.plans.quarantine import publish_quarantine
+    from paymart.plans.models import stage_landed
+
+    s = stage_landed(spark, sf001)
+    tagged = quality.tag_bad_transactions(s.transactions, s.employees, s.periods)
+    clean, bad = publish_quarantine(tagged, "q_clean", "q_bad", "q_test")
+    want_clean, want_bad = quality.split_quarantine(tagged)
+    assert clean.columns == want_clean.columns and bad.columns == want_bad.columns
+    assert_same_rows(clean, want_clean)
+    assert_same_rows(bad, want_bad)
+    assert clean.count() + bad.count() == s.transactions.count()
