@@ -1,8 +1,14 @@
 """Column expressions used by the operators; all built-in Spark functions."""
 
 from paymart.functions.cleaning import (
+    bool_sql,
+    date_sql,
+    int_half_up_sql,
+    missing_sql,
+    money_sql,
     null_missing,
     null_missing_tokens,
+    timestamp_ntz_sql,
     to_bool,
     to_date,
     to_int_half_up,
@@ -17,6 +23,12 @@ from paymart.functions.payroll import (
 )
 
 __all__ = [
+    "bool_sql",
+    "date_sql",
+    "int_half_up_sql",
+    "missing_sql",
+    "money_sql",
+    "timestamp_ntz_sql",
     "currency_of",
     "is_successful",
     "mean_half_up",

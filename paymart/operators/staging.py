@@ -10,6 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paymart.functions import (
+    bool_sql,
+    date_sql,
+    int_half_up_sql,
+    missing_sql,
+    money_sql,
+    timestamp_ntz_sql,
+)
 from paymart.schemas import MISSING_TOKENS
 
 
@@ -26,15 +34,11 @@ def drop_null_keys(raw: DataFrame, key: str) -> DataFrame:
 # the published staging views use the same text, so a view always reads the
 # raw table current when it is queried. Token nulling comes first in every
 # expression.
-_SPARK_TOKENS = ", ".join("'" + t.replace("\\", "\\\\").replace("'", "\\'") + "'" for t in MISSING_TOKENS)
-
-
-def _n(col: str) -> str:
-    return f"CASE WHEN `{col}` IN ({_SPARK_TOKENS}) THEN NULL ELSE `{col}` END"
+_n = missing_sql
 
 
 def _int_half_up(col: str) -> str:
-    return f"CAST(round(CAST({_n(col)} AS DECIMAL(38,9)), 0) AS INT)"
+    return int_half_up_sql(_n(col))
 
 
 STAGING_SQL = {
@@ -48,10 +52,10 @@ STAGING_SQL = {
             f"lower({_n('email')}) AS email",
             f"upper({_n('country_code')}) AS country_code",
             f"{_n('department')} AS department",
-            f"CAST({_n('hire_date')} AS DATE) AS hire_date",
-            f"CAST({_n('salary_usd')} AS DECIMAL(12,2)) AS salary_usd",
-            f"CAST({_n('is_active')} AS BOOLEAN) AS is_active",
-            f"CAST({_n('created_at')} AS TIMESTAMP_NTZ) AS created_at",
+            f"{date_sql(_n('hire_date'))} AS hire_date",
+            f"{money_sql(_n('salary_usd'))} AS salary_usd",
+            f"{bool_sql(_n('is_active'))} AS is_active",
+            f"{timestamp_ntz_sql(_n('created_at'))} AS created_at",
             "_loaded_at",
         ],
     ),
@@ -59,9 +63,9 @@ STAGING_SQL = {
         f"{_n('period_id')} IS NOT NULL",
         [
             f"{_n('period_id')} AS period_id",
-            f"CAST({_n('period_start')} AS DATE) AS period_start",
-            f"CAST({_n('period_end')} AS DATE) AS period_end",
-            f"CAST({_n('pay_date')} AS DATE) AS pay_date",
+            f"{date_sql(_n('period_start'))} AS period_start",
+            f"{date_sql(_n('period_end'))} AS period_end",
+            f"{date_sql(_n('pay_date'))} AS pay_date",
             f"{_int_half_up('period_year')} AS period_year",
             f"{_int_half_up('period_month')} AS period_month",
             "_loaded_at",
@@ -73,12 +77,12 @@ STAGING_SQL = {
             f"{_n('transaction_id')} AS transaction_id",
             f"{_n('employee_id')} AS employee_id",
             f"{_n('period_id')} AS period_id",
-            f"CAST({_n('gross_pay_usd')} AS DECIMAL(12,2)) AS gross_pay_usd",
-            f"CAST({_n('deductions_usd')} AS DECIMAL(12,2)) AS deductions_usd",
-            f"CAST({_n('net_pay_usd')} AS DECIMAL(12,2)) AS net_pay_usd",
+            f"{money_sql(_n('gross_pay_usd'))} AS gross_pay_usd",
+            f"{money_sql(_n('deductions_usd'))} AS deductions_usd",
+            f"{money_sql(_n('net_pay_usd'))} AS net_pay_usd",
             f"upper({_n('currency_code')}) AS currency_code",
             f"upper({_n('status')}) AS status",
-            f"CAST({_n('processed_at')} AS TIMESTAMP_NTZ) AS processed_at",
+            f"{timestamp_ntz_sql(_n('processed_at'))} AS processed_at",
             "_loaded_at",
         ],
     ),
