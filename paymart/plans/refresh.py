@@ -143,13 +143,19 @@ def refresh_from_landing(
 ) -> DataFrame:
     """The daily refresh over one delivery folder of headed CSV files.
 
-    Each expected file must exist and hold at least 100 bytes, or nothing
-    is loaded.
+    Each expected name (employees.csv, pay_periods.csv, transactions.csv)
+    must exist and hold at least 100 bytes, as one file or as a folder of
+    part files, or nothing is loaded.
     """
-    listing = list_files(spark, delivery)
     folder = delivery.rstrip("/") + "/"
-    listing = listing.withColumn(
-        "path", F.concat(F.lit(folder), F.regexp_extract("path", r"([^/]+)$", 1))
+    # A delivered name is a file or a folder of part files; a folder's size is
+    # the sum of its files.
+    listing = (
+        list_files(spark, delivery)
+        .withColumn("name", F.split("relative_path", "/").getItem(0))
+        .groupBy("name")
+        .agg(F.sum("size_bytes").alias("size_bytes"), F.max("modified_at").alias("modified_at"))
+        .select(F.concat(F.lit(folder), "name").alias("path"), "size_bytes", "modified_at")
     )
     bad = landing_audit(listing).where(F.col("verdict") != "ok").collect()
     if bad:

@@ -22,22 +22,29 @@ _FOLDER = r"^(.*/)[^/]+$"
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """Listing of every file under ``root``: path, size_bytes, modified_at.
+    """Listing of every file under ``root``: path, size_bytes, modified_at, relative_path.
 
     Uses the Hadoop FileSystem listing (file metadata only, as Spark's own
     file index does), so empty files are listed with size 0 rather than
-    skipped as the binaryFile source would.
+    skipped as the binaryFile source would. ``relative_path`` is the part
+    of the path below ``root``.
     """
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     path = jvm.org.apache.hadoop.fs.Path(root)
-    files = path.getFileSystem(conf).listFiles(path, True)
+    fs = path.getFileSystem(conf)
+    base = fs.makeQualified(path).toString().rstrip("/") + "/"
+    files = fs.listFiles(path, True)
     rows = []
     while files.hasNext():
         status = files.next()
+        full = status.getPath().toString()
         stamp = dt.datetime.fromtimestamp(status.getModificationTime() / 1000, dt.timezone.utc)
-        rows.append((status.getPath().toString(), status.getLen(), stamp.replace(tzinfo=None)))
-    return spark.createDataFrame(rows, "path string, size_bytes bigint, modified_at timestamp_ntz")
+        relative = full[len(base):] if full.startswith(base) else full.rsplit("/", 1)[-1]
+        rows.append((full, status.getLen(), stamp.replace(tzinfo=None), relative))
+    return spark.createDataFrame(
+        rows, "path string, size_bytes bigint, modified_at timestamp_ntz, relative_path string"
+    )
 
 
 def landing_audit(
