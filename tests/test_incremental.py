@@ -15,6 +15,8 @@ D1, D2, D3, D4 = "2025-01-01 02:00:00", "2025-01-02 02:00:00", "2025-01-03 02:00
 
 
 def _landed(spark):
+    # Made-up employees, calendar and payments spread over four load days, with
+    # a re-delivered employee, a re-delivered calendar and a re-delivered payment.
     emp = raw_employees(
         spark,
         [
