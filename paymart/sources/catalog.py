@@ -76,13 +76,17 @@ def point_table_at(
     return spark.table(full)
 
 
+def _same_columns(a, b) -> bool:
+    """Same column names and types; nullability is not kept by Parquet tables."""
+    return [(f.name, f.dataType) for f in a.fields] == [(f.name, f.dataType) for f in b.fields]
+
+
 def _point_table_at(spark, full, path, schema, partition_by) -> None:
     # Declared columns spare Spark a schema inference pass over the new folder;
     # partitioned layouts are still discovered from their folders.
     parts = "" if partition_by else f"({schema.toDDL()})"
     if spark.catalog.tableExists(full):
-        current = spark.table(full).schema
-        if current == schema and not partition_by:
+        if _same_columns(spark.table(full).schema, schema) and not partition_by:
             spark.sql(f"ALTER TABLE {full} SET LOCATION '{path}'")
             spark.sql(f"REFRESH TABLE {full}")
             return

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import time
 import tempfile
 from decimal import Decimal as D
 
@@ -219,3 +220,18 @@ def test_refresh_from_landing_end_to_end(spark):
         refresh_from_landing(spark, folder, "2026-05-01 02:00:00", strict=True,
                              raw_database="landing_raw", database="landing_models")
     assert spark.table("landing_models.country_totals").count() == 2
+
+
+def test_republishing_a_table_switches_its_location_in_place(spark):
+    from paymart.sources.catalog import publish_table
+
+    df = spark.range(5).selectExpr("id", "count(1) over () as n")
+    publish_table(df, "in_place", "switch_db")
+    created = spark.sql("DESCRIBE TABLE EXTENDED switch_db.in_place").where(
+        "col_name = 'Created Time'").first()[1]
+    time.sleep(1.5)  # a re-created entry would show a later creation time
+    publish_table(df.where("id < 3"), "in_place", "switch_db")
+    again = spark.sql("DESCRIBE TABLE EXTENDED switch_db.in_place").where(
+        "col_name = 'Created Time'").first()[1]
+    assert created == again
+    assert spark.table("switch_db.in_place").count() == 3
