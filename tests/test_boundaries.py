@@ -235,3 +235,21 @@ def test_republishing_a_table_switches_its_location_in_place(spark):
         "col_name = 'Created Time'").first()[1]
     assert created == again
     assert spark.table("switch_db.in_place").count() == 3
+
+
+def test_refresh_from_landing_reads_part_file_folders(spark):
+    from paymart.plans.refresh import refresh_from_landing
+
+    raw = handworked(spark)
+    delivery = tempfile.mkdtemp(prefix="parts-") + "/delivery"
+    for name, df in raw.items():
+        csv_sink(df.drop("_loaded_at").repartition(2), f"{delivery}/{name}.csv")
+    report = refresh_from_landing(
+        spark, delivery, "2026-05-01 02:00:00", strict=False,
+        raw_database="parts_raw", database="parts_models",
+    )
+    from paymart.operators.quality import RULES
+
+    got = {(r.model, r.column_name, r.rule): r.failures for r in report.collect()}
+    assert [got[(m, c, r)] for m, c, r, _ in RULES] == [0, 0, 1, 1, 0, 1, 1, 1, 0, 1, 1, 1, 1]
+    assert spark.table("parts_models.int_payroll_enriched").count() == 8
