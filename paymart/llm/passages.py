@@ -24,10 +24,10 @@ COVERS = {1: (0,), 3: (0, 1), 7: (0, 1, 3), 13: (0, 1, 3, 9), 21: (0, 1, 4, 14,
 
 
 class Words:
-    """The words of a block's documents in one buffer, joined by single spaces."""
+    """The words of some texts in one buffer, joined by single spaces."""
 
-    def __init__(self, block: Block):
-        words = [t.split() for t in block.texts]
+    def __init__(self, texts: list[bytes]):
+        words = [t.split() for t in texts]
         self.words = words
         self.counts = np.array([len(w) for w in words], np.int64)
         data = b"".join(b" ".join(w) + b" " for w in words if w)
@@ -65,14 +65,14 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
 
     def anchors(rows):
         for block, _ in rows:
-            words = Words(block)
+            words = Words(block.texts)
             yield _counted(block, words.windows(*words.anchors(window)))
 
     def extended(rows):
         for block, row in rows:
             known = found_keys(row)
             if len(known):
-                words = Words(block)
+                words = Words(block.texts)
                 at, length = words.anchors(window)
                 at = at[is_in(words.windows(at, length), known)]
                 near = np.zeros(len(words.place) + 1, np.int64)
@@ -84,7 +84,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
     def removed(rows):
         for block, row in rows:
             known = found_keys(row)
-            words = Words(block)
+            words = Words(block.texts)
             gone = np.zeros(len(words.place), bool)
             if len(known):
                 starts = np.flatnonzero(words.left >= window)
