@@ -16,7 +16,7 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from paymart.session import checkpoint_dir
 
@@ -31,40 +31,52 @@ class Block:
         self.number, self.ids, self.texts = number, ids, texts
 
 
-def pack_documents(docs: DataFrame) -> DataFrame:
-    """doc_id and text as stored blocks; a null text is an empty one."""
+def pack_documents(docs: DataFrame, whole_rows: bool = False) -> DataFrame:
+    """doc_id and text as stored blocks; a null text is an empty one.
+
+    With ``whole_rows`` the other columns come along, as the structs ``rows``.
+    """
     checkpoint_dir(docs.sparkSession)
     schema = StructType.fromDDL("ids array<long>, sizes array<int>, texts binary")
+    columns = [F.col("doc_id").cast("long"), F.col("text")]
+    if whole_rows:
+        columns.append(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("rows"))
+        schema = schema.add("rows", ArrayType(docs.select(columns[2]).schema[0].dataType))
     kinds = to_arrow_schema(schema)
 
     def run(batches):
         packer = zstandard.ZstdCompressor(level=1)
 
-        def block(ids, texts):
-            return pa.RecordBatch.from_arrays(
-                [pa.array([ids], kinds.field(0).type), pa.array([[len(t) for t in texts]], kinds.field(1).type), pa.array([packer.compress(b"".join(texts))], kinds.field(2).type)],
-                schema=kinds,
-            )
+        def block(ids, texts, rows):
+            columns = [[ids], [[len(t) for t in texts]], [packer.compress(b"".join(texts))]]
+            arrays = [pa.array(c, f.type) for c, f in zip(columns, kinds, strict=False)]
+            if whole_rows:
+                rows = pa.concat_arrays(rows)
+                arrays.append(pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), rows, type=kinds.field(3).type))
+            return pa.RecordBatch.from_arrays(arrays, schema=kinds)
 
-        ids, texts, size = [], [], 0
+        ids, texts, rows, size = [], [], [], 0
         for batch in batches:
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist(), strict=True):
+            start = 0
+            for i, (doc, text) in enumerate(zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist(), strict=True)):
                 ids.append(doc)
                 texts.append(text or b"")
                 size += len(texts[-1])
                 if size >= BLOCK_BYTES:
-                    yield block(ids, texts)
-                    ids, texts, size = [], [], 0
+                    yield block(ids, texts, [*rows, batch.column(2).slice(start, i + 1 - start)] if whole_rows else None)
+                    ids, texts, rows, size, start = [], [], [], 0, i + 1
+            if whole_rows and start < batch.num_rows:
+                rows.append(batch.column(2).slice(start))
         if ids:
-            yield block(ids, texts)
+            yield block(ids, texts, rows)
 
-    packed = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)
+    packed = docs.select(columns).mapInArrow(run, schema)
     return packed.withColumn("block", F.monotonically_increasing_id()).checkpoint()
 
 
-def map_blocks(blocks: DataFrame, work: Callable[[Iterator[tuple[Block, dict]]], Iterator[dict]], schema: str) -> DataFrame:
+def map_blocks(blocks: DataFrame, work: Callable[[Iterator[tuple[Block, dict]]], Iterator[dict]], schema: str | StructType) -> DataFrame:
     """``work`` gets a task's blocks, each with its other columns, and yields columns of ``schema``."""
-    kinds = to_arrow_schema(StructType.fromDDL(schema))
+    kinds = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
     def read(batches):
         unpack = zstandard.ZstdDecompressor().decompress
@@ -77,7 +89,8 @@ def map_blocks(blocks: DataFrame, work: Callable[[Iterator[tuple[Block, dict]]],
 
     def run(batches):
         for made in work(read(batches)):
-            yield pa.RecordBatch.from_arrays([pa.array(made[f.name], f.type) for f in kinds], schema=kinds)
+            arrays = [made[f.name] if isinstance(made[f.name], pa.Array) else pa.array(made[f.name], f.type) for f in kinds]
+            yield pa.RecordBatch.from_arrays(arrays, schema=kinds)
 
     return blocks.mapInArrow(run, schema)
 

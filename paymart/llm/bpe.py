@@ -24,7 +24,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 REMEMBERED_PIECES = 300_000
 
 
-def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
+def read_ranks(path: str) -> dict[bytes, int]:
     """Ranks by token bytes, from a file of base64 tokens and ranks that the submitting process can read."""
     with open(path, "rb") as lines:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
@@ -90,14 +90,22 @@ class Decoder:
 
 
 def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text: str = "text") -> DataFrame:
-    """``row`` and ``out.ids`` (array of int) for every document; a null or empty text has no ids."""
+    """``row`` and ``out`` for every document: its ``ids``, and whether they decode to the text again (``exact``).
+
+    A null or empty text has no ids.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)  # one vocabulary file, about 1 MB
 
     def start():
-        encoder = Encoder(shared.value)
-        return lambda texts: {"ids": [encoder.encode(t.decode()) for t in texts]}
+        encoder, decoder = Encoder(shared.value), Decoder(shared.value)
+
+        def work(texts):
+            ids = [encoder.encode(t.decode()) for t in texts]
+            return {"ids": ids, "exact": [decoder.decode(i.tolist()) == t for i, t in zip(ids, texts, strict=True)]}
+
+        return work
 
-    return annotate(docs, start, "ids array<int>", text)
+    return annotate(docs, start, "ids array<int>, exact boolean", text)
 
 
 def round_trip(docs: DataFrame, ranks: dict[bytes, int], text: str = "text") -> DataFrame:
@@ -129,6 +137,6 @@ def round_trip(docs: DataFrame, ranks: dict[bytes, int], text: str = "text") ->
 
 def token_digests(spark: SparkSession, data_dir: str, ranks_file: str | None = None) -> DataFrame:
     """Token counts and round-trip digests of every document, with the 50k byte-level vocabulary."""
-    ranks = read_ranks(spark, ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    ranks = read_ranks(ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return round_trip(docs, ranks).select("row.doc_id", "out.*")
