@@ -21,6 +21,7 @@ from pyspark.sql.types import ArrayType, StructType
 from paymart.session import checkpoint_dir
 
 BLOCK_BYTES = 2 << 20
+BATCH_BYTES = 8 << 20
 _MULTIPLIER = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 
 
@@ -37,6 +38,8 @@ def pack_documents(docs: DataFrame, whole_rows: bool = False) -> DataFrame:
     With ``whole_rows`` the other columns come along, as the structs ``rows``.
     """
     checkpoint_dir(docs.sparkSession)
+    # A block is a large row; few at a time keep Python workers small.
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     schema = StructType.fromDDL("ids array<long>, sizes array<int>, texts binary")
     columns = [F.col("doc_id").cast("long"), F.col("text")]
     if whole_rows:

@@ -18,6 +18,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -107,6 +109,15 @@ def front_coded(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return shared, grid[np.arange(grid.shape[1]) >= shared[:, None]]
 
 
+def pack_numbers(values: np.ndarray) -> bytes:
+    """Compressed integers, equal bytes of all numbers side by side."""
+    return zstandard.compress(values.astype(np.int64).view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+
+def unpack_numbers(data: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1).T.copy().view(np.int64).ravel()
+
+
 def read_run(shared: bytes, tails: bytes, width: int = WIDTH) -> Iterator[tuple[bytes, int]]:
     row, at = b"", 0
     for n in shared:
@@ -199,18 +210,18 @@ def remove_earlier_copies(docs: DataFrame) -> DataFrame:
         parts, size = [], 0
 
         def run():
-            suffix, bucket, context, doc, block, many = (np.concatenate(p) for p in zip(*parts, strict=True))
+            suffix, bucket, anchor, doc, block = (np.concatenate(p) for p in zip(*parts, strict=True))
             order = np.argsort(suffix, kind="stable")
             order = order[np.argsort(bucket[order], kind="stable")]
             cuts = np.flatnonzero(np.diff(bucket[order])) + 1
-            made: dict[str, list] = {k: [] for k in ("bucket", "shared", "tails", "context", "doc", "block", "many")}
+            made: dict[str, list] = {k: [] for k in ("bucket", "shared", "tails", "anchor", "doc", "block")}
             for own in np.split(order, cuts):
                 shared, tails = front_coded(suffix[own])
                 made["bucket"].append(int(bucket[own[0]]))
-                made["shared"].append(shared.tobytes())
-                made["tails"].append(tails.tobytes())
-                for name, values in (("context", context), ("doc", doc), ("block", block), ("many", many)):
-                    made[name].append(values[own])
+                made["shared"].append(zstandard.compress(shared.tobytes(), 1))
+                made["tails"].append(zstandard.compress(tails.tobytes(), 3))
+                for name, values in (("anchor", anchor), ("doc", doc), ("block", block)):
+                    made[name].append(pack_numbers(values[own]))
             return made
 
         for block, row in rows:
@@ -225,7 +236,9 @@ def remove_earlier_copies(docs: DataFrame) -> DataFrame:
             last = np.append(first[1:], len(order)) - 1 if len(order) else order
             one = order[first]
             bucket = (anchors.keys[chosen[one]] % np.uint64(buckets)).astype(np.int32)
-            parts.append((anchors.suffixes(chosen[one]), bucket, context[one], doc[one], np.full(len(one), block.number), doc[one] != doc[order[last]]))
+            # The lowest bit tells whether further documents of the block hold the same context.
+            named = chosen[one] * 2 + (doc[one] != doc[order[last]])
+            parts.append((anchors.suffixes(chosen[one]), bucket, named, doc[one], np.full(len(one), block.number)))
             size += len(one)
             if size >= RUN_ITEMS:
                 yield run()
@@ -234,10 +247,8 @@ def remove_earlier_copies(docs: DataFrame) -> DataFrame:
             yield run()
 
     def merged(table):
-        import pyarrow as pa
-
-        columns = {name: table.column(name).to_pylist() for name in ("shared", "tails")}
-        payload = [[table.column(name)[i].values.to_numpy(zero_copy_only=False) for name in ("context", "doc", "block", "many")] for i in range(table.num_rows)]
+        columns = {name: [zstandard.decompress(x) for x in table.column(name).to_pylist()] for name in ("shared", "tails")}
+        payload = [[unpack_numbers(x) for x in row] for row in zip(*(table.column(name).to_pylist() for name in ("anchor", "doc", "block")), strict=True)]
         taken = [0] * table.num_rows
         out: list[list] = [[], [], [], [], []]
         group: list[tuple[bytes, int]] = []
@@ -245,26 +256,26 @@ def remove_earlier_copies(docs: DataFrame) -> DataFrame:
 
         def close():
             for ranges, own in zip(_earliest(group), members, strict=True):
-                for context, doc, block, many in own:
+                for anchor, doc, block in own:
                     for first, low, high in ranges:
-                        if first < doc or many:
-                            for column, value in zip(out, (block, context, first, low, high), strict=True):
+                        if first < doc or anchor & 1:
+                            for column, value in zip(out, (block, anchor >> 1, first, low, high), strict=True):
                                 column.append(value)
 
         for r, row, shared in merge_runs([read_run(*x) for x in zip(columns["shared"], columns["tails"], strict=True)]):
-            context, doc, block, many = (values[taken[r]] for values in payload[r])
+            anchor, doc, block = (int(values[taken[r]]) for values in payload[r])
             taken[r] += 1
             if shared < ANCHOR and group:
                 close()
                 group, members = [], []
             if shared == WIDTH and group:
-                group[-1] = (row, min(group[-1][1], int(doc)))
-                members[-1].append((context, doc, block, many))
+                group[-1] = (row, min(group[-1][1], doc))
+                members[-1].append((anchor, doc, block))
             else:
-                group.append((row, int(doc)))
-                members.append([(context, doc, block, many)])
+                group.append((row, doc))
+                members.append([(anchor, doc, block)])
         close()
-        names = ("block", "context", "first", "low", "high")
+        names = ("block", "anchor", "first", "low", "high")
         kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32())
         return pa.table([pa.array(c, k) for c, k in zip(out, kinds, strict=True)], names=list(names))
 
@@ -273,9 +284,10 @@ def remove_earlier_copies(docs: DataFrame) -> DataFrame:
             anchors = Anchors(block)
             edge = np.zeros(len(anchors.data) + 1, np.int64)
             if (copies := row["copies"].values) is not None and len(copies):
-                context, first, low, high = (copies.field(i).to_numpy(zero_copy_only=False) for i in range(4))
+                known, first, low, high = (copies.field(i).to_numpy(zero_copy_only=False) for i in range(4))
+                own = anchors.contexts()
+                context = own[known]
                 order = np.argsort(context, kind="stable")
-                own = anchors.contexts().view(np.int64)
                 begin, end = (np.searchsorted(context[order], own, side=side) for side in ("left", "right"))
                 n = end - begin
                 anchor = np.repeat(np.arange(len(own)), n)
@@ -297,10 +309,10 @@ def remove_earlier_copies(docs: DataFrame) -> DataFrame:
 
     candidates = with_repeated(blocks, map_blocks(blocks, lambda rows: (_shared(b) for b, _ in rows), "key long, block long, n int"))
     sorted_runs = map_blocks(
-        candidates, runs, "bucket int, shared binary, tails binary, context array<long>, doc array<long>, block array<long>, many array<boolean>"
+        candidates, runs, "bucket int, shared binary, tails binary, anchor binary, doc binary, block binary"
     )
-    copies = sorted_runs.groupBy("bucket").applyInArrow(merged, "block long, context long, first long, low int, high int")
-    by_block = copies.groupBy("block").agg(F.collect_list(F.struct("context", "first", "low", "high")).alias("copies"))
+    copies = sorted_runs.groupBy("bucket").applyInArrow(merged, "block long, anchor long, first long, low int, high int")
+    by_block = copies.groupBy("block").agg(F.collect_list(F.struct("anchor", "first", "low", "high")).alias("copies"))
     return map_blocks(blocks.join(by_block, "block", "left"), removed, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
