@@ -8,14 +8,14 @@ are compared, and only links confirmed on the full shingle sets count.
 
 Documents with equal shingle sets are one node from the start. In each band
 bucket the members are compared with one leader, not with each other. Where a
-bucket still holds several components afterwards, its members are compared
-across components, unless the shingles they share with nobody already rule a
-link out.
+bucket still holds several components afterwards, its members are compared in
+blocks of bounded size, and only links between components leave a task.
 """
 
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +27,7 @@ from paymart.session import checkpoint_dir
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
 SLOT_BITS = 20
+COMPARED_TOGETHER = 1000  # members of a bucket in one part; a task compares two parts
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 
 
@@ -67,6 +68,29 @@ def _bands(percent: int) -> tuple[int, int]:
     return int(np.ceil(np.log(1e-6) / np.log(1 - (percent / 100) ** rows))), rows
 
 
+def _links_across(table: pa.Table, percent: int) -> pa.Table:
+    """Pairs of components with a linked pair of members, from all set intersections of a block at once."""
+    label = table.column("label").to_numpy()
+    sets = [x.values.to_numpy() for x in table.column("shingles")]
+    sizes = np.array([len(x) for x in sets])
+    row = np.repeat(np.arange(len(sets)), sizes)
+    _, column, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    common = counts[column] > 1
+    row, (_, column) = row[common], np.unique(column[common], return_inverse=True)
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    shared = np.zeros((len(sets), len(sets)), np.float32)
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, 2048):
+        a, b = np.searchsorted(column, (start, start + 2048))
+        held = np.zeros((len(sets), 2048), np.float32)
+        held[row[a:b], column[a:b] - start] = 1
+        shared += held @ held.T
+    linked = 100 * shared >= percent * (sizes[:, None] + sizes[None, :] - shared)
+    x, y = np.nonzero(linked & (label[:, None] < label[None, :]))
+    pairs = np.unique(np.stack([label[x], label[y]]), axis=1)
+    return pa.table({"a": pa.array(pairs[0], pa.int64()), "b": pa.array(pairs[1], pa.int64())})
+
+
 def _linked(percent: int) -> Column:
     shared = F.size(F.array_intersect("x.shingles", "y.shingles"))
     return 100 * shared >= percent * (F.size("x.shingles") + F.size("y.shingles") - shared)
@@ -108,14 +132,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
     nodes = (
         signed.where("n_shingles > 0 and doc_id is not null")
         .groupBy("one", "two")
-        .agg(F.min("doc_id").alias("first"), F.first("n_shingles").alias("n"), F.first("keys").alias("keys"))
+        .agg(F.min("doc_id").alias("first"), F.first("keys").alias("keys"))
         .withColumn("node", F.monotonically_increasing_id())
         .checkpoint()
     )
 
     in_bucket = Window.partitionBy("key")
     buckets = (
-        nodes.select("node", "n", F.explode("keys").alias("key"))
+        nodes.select("node", F.explode("keys").alias("key"))
         .withColumn("members", F.count("*").over(in_bucket))
         .where("members > 1")
         .checkpoint()
@@ -150,28 +174,18 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
     links = confirmed(stars).checkpoint()
     labels = components(links)
 
-    # Buckets that still hold more than one component.
-    apart = buckets.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-    several = F.min("label").over(in_bucket) < F.max("label").over(in_bucket)
-    apart = apart.withColumn("several", several).where("several").drop("several", "members").checkpoint()
-    places = shingles.join(apart.select("node").distinct(), "node").select("node", F.explode("shingles").alias("shingle"))
-    shared = (
-        places.groupBy("shingle")
-        .agg(F.count("*").alias("nodes"), F.min("node").alias("node"))
-        .where("nodes = 1")
-        .groupBy("node")
-        .agg(F.count("*").alias("alone"))
-    )
-    open_ = apart.join(shared, "node", "left").withColumn("common", F.col("n") - F.coalesce("alone", F.lit(0)))
-    # At best a document shares all its common shingles with the smallest set in the bucket.
-    least = F.min("n").over(in_bucket)
-    open_ = open_.withColumn("union", F.col("n") + F.greatest(F.lit(0), least - F.col("common"))).where(100 * F.col("common") >= percent * F.col("union"))
-    open_ = open_.withColumn("several", several).where("several").select("key", "node", "n", "label", "common").checkpoint()
-    x, y = open_.alias("x"), open_.alias("y")
-    most = F.least("x.common", "y.common")
-    possible = 100 * most >= percent * (F.col("x.n") + F.col("y.n") - most)
-    across = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.label") < F.col("y.label")) & possible)
-    more = confirmed(across.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()).checkpoint()
+    # Buckets of three or more that still hold several components are compared in full, in blocks.
+    apart = buckets.where("members > 2").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    apart = apart.withColumn("several", F.min("label").over(in_bucket) < F.max("label").over(in_bucket)).where("several")
+    parts = F.ceil(F.col("members") / COMPARED_TOGETHER).cast("int")
+    apart = apart.withColumn("part", F.pmod(F.xxhash64("node"), parts).cast("int"))
+    apart = apart.withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
+    blocks = apart.select("key", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "node", "label").join(shingles, "node")
+
+    def across(table):
+        return _links_across(table, percent)
+
+    more = blocks.groupBy("key", "low", "high").applyInArrow(across, "a long, b long").distinct().checkpoint()
     if not more.isEmpty():
         labels = components(links.union(more))
 
