@@ -48,7 +48,7 @@ def pack_documents(docs: DataFrame, whole_rows: bool = False) -> DataFrame:
     kinds = to_arrow_schema(schema)
 
     def run(batches):
-        packer = zstandard.ZstdCompressor(level=1)
+        packer = zstandard.ZstdCompressor(level=3)
 
         def block(ids, texts, rows):
             columns = [[ids], [[len(t) for t in texts]], [packer.compress(b"".join(texts))]]

@@ -7,14 +7,16 @@ every waiting suffix, the length of the prefix it shares with the last one
 put out, so no prefix known to be equal is compared again.
 
 Which suffixes may repeat: every window of 50 bytes is represented by the
-24-byte string in it with the smallest hash, its anchor. Equal windows have
+20-byte string in it with the smallest hash, its anchor. Equal windows have
 equal anchors, so only suffixes at anchors found in two or more documents are
-sorted. Each comes with up to 26 bytes of left context, which together with
-the suffix holds all windows of that anchor.
+sorted. Each comes with up to 30 bytes of left context, which together with
+the suffix holds all windows of that anchor. Documents that equal an earlier
+one as a whole are left out of the sort: all their bytes go.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,11 +29,12 @@ from paymart.llm.blocks import Block, RollingHash, found_keys, is_in, map_blocks
 from paymart.llm.texts import read_table
 
 WINDOW = 50
-ANCHOR = 24
+ANCHOR = 20
 SHIFTS = WINDOW - ANCHOR  # the furthest an anchor lies behind the start of its window
 WIDTH = WINDOW + SHIFTS + 2  # suffix, left context read backwards, and the lengths of both
 RUN_ITEMS = 150_000
 LAST = (1 << 63) - 1  # a null id comes after all others
+KEY_BITS = np.uint64((1 << 48) - 1)  # keys only choose what is sorted, so a rare clash costs time, not exactness
 
 
 def _slide(x: np.ndarray, width: int, best) -> np.ndarray:
@@ -56,7 +59,7 @@ class Anchors:
         n = len(self.data)
         self.at = np.zeros(0, np.int64)
         if n >= WINDOW:
-            keys = self.hash.windows(ANCHOR)
+            keys = self.hash.windows(ANCHOR) & KEY_BITS
             best = _slide(keys, SHIFTS + 1, np.minimum)
             whole = np.ones(n + 1, bool)
             for end in self.ends[:-1].tolist():
@@ -72,6 +75,13 @@ class Anchors:
         self.left = np.minimum(self.at - self.starts[self.doc], SHIFTS) if len(self.at) else self.at
         self.right = np.minimum(self.ends[self.doc] - self.at, WINDOW) if len(self.at) else self.at
 
+    def without(self, row: dict) -> np.ndarray:
+        """Which documents of the block are not copies of an earlier one."""
+        own = np.ones(len(self.ids), bool)
+        if row["whole"].values is not None:
+            own[row["whole"].values.to_numpy()] = False
+        return own
+
     def contexts(self) -> np.ndarray:
         """Hashes of everything around each anchor that its windows can hold."""
         return self.hash(self.at - self.left, self.at + self.right) + self.left.astype(np.uint64) * np.uint64(0xA24BAED4963EE407)
@@ -229,7 +239,7 @@ def remove_earlier_copies(docs: DataFrame) -> DataFrame:
             if not len(known):
                 continue
             anchors = Anchors(block)
-            chosen = np.flatnonzero(is_in(anchors.keys, known))
+            chosen = np.flatnonzero(is_in(anchors.keys, known) & anchors.without(row)[anchors.doc])
             context, doc = anchors.contexts()[chosen].view(np.int64), anchors.ids[anchors.doc[chosen]]
             order = np.lexsort((doc, context))
             first = np.flatnonzero(np.concatenate([[True], np.diff(context[order]) != 0])) if len(order) else order
@@ -296,6 +306,9 @@ def remove_earlier_copies(docs: DataFrame) -> DataFrame:
                 anchor, match = anchor[later], match[later]
                 np.add.at(edge, anchors.at[anchor] - high[match], 1)
                 np.add.at(edge, anchors.at[anchor] - low[match] + WINDOW, -1)
+            copied = np.flatnonzero(~anchors.without(row))
+            np.add.at(edge, anchors.starts[copied], 1)
+            np.add.at(edge, anchors.ends[copied], -1)
             gone = np.cumsum(edge[:-1]) > 0
             data = np.frombuffer(anchors.data, np.uint8)
             made: dict[str, list] = {"doc_id": block.ids, "n_bytes": [], "n_removed": [], "n_spans": [], "kept": []}
@@ -307,13 +320,26 @@ def remove_earlier_copies(docs: DataFrame) -> DataFrame:
                 made["kept"].append(data[a:b][~own].tobytes())
             yield made
 
-    candidates = with_repeated(blocks, map_blocks(blocks, lambda rows: (_shared(b) for b, _ in rows), "key long, block long, n int"))
+    def digests(rows):
+        for block, _ in rows:
+            long = [i for i, t in enumerate(block.texts) if len(t) >= WINDOW]
+            yield {
+                "digest": [hashlib.blake2b(block.texts[i], digest_size=16).digest() for i in long],
+                "doc": [LAST if block.ids[i] is None else block.ids[i] for i in long],
+                "block": [block.number] * len(long),
+                "place": long,
+            }
+
+    wholes = map_blocks(blocks, digests, "digest binary, doc long, block long, place int")
+    earliest = wholes.groupBy("digest").agg(F.min("doc").alias("first"), F.count("*").alias("n")).where("n > 1")
+    whole = wholes.join(earliest, "digest").where("doc > first").groupBy("block").agg(F.collect_list("place").alias("whole"))
+    candidates = with_repeated(blocks, map_blocks(blocks, lambda rows: (_shared(b) for b, _ in rows), "key long, block long, n int")).join(whole, "block", "left")
     sorted_runs = map_blocks(
         candidates, runs, "bucket int, shared binary, tails binary, anchor binary, doc binary, block binary"
     )
     copies = sorted_runs.groupBy("bucket").applyInArrow(merged, "block long, anchor long, first long, low int, high int")
     by_block = copies.groupBy("block").agg(F.collect_list(F.struct("anchor", "first", "low", "high")).alias("copies"))
-    return map_blocks(blocks.join(by_block, "block", "left"), removed, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    return map_blocks(blocks.join(by_block, "block", "left").join(whole, "block", "left"), removed, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
 def earlier_copy_report(spark: SparkSession, data_dir: str) -> DataFrame:
