@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructType
 
+from paymart.llm.texts import BATCH_BYTES
 from paymart.session import checkpoint_dir
 
 BLOCK_BYTES = 2 << 20
-BATCH_BYTES = 8 << 20
 _MULTIPLIER = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 
 

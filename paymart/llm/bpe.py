@@ -21,7 +21,9 @@ from paymart.llm.texts import annotate, read_table
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Pieces whose ids a task remembers; the memory is emptied when it is full.
-REMEMBERED_PIECES = 300_000
+REMEMBERED_PIECES = 250_000
+# Pairs of longer pieces are kept in a heap instead of being scanned for the lowest rank.
+SCANNED_BYTES = 100
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -31,9 +33,26 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 def merge_ranked(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """Token ids of one piece. A heap of pairs keeps very long pieces at n log n."""
+    """Token ids of one piece."""
     if piece in ranks:
         return [ranks[piece]]
+    if len(piece) > SCANNED_BYTES:
+        return _merge_long(piece, ranks)
+    none, rank = len(ranks) + 1, ranks.get
+    cuts = list(range(len(piece) + 1))
+    pairs = [rank(piece[i : i + 2], none) for i in range(len(piece) - 1)]
+    while pairs and (best := min(pairs)) < none:
+        i = pairs.index(best)
+        del cuts[i + 1], pairs[i]
+        if i < len(pairs):
+            pairs[i] = rank(piece[cuts[i] : cuts[i + 2]], none)
+        if i:
+            pairs[i - 1] = rank(piece[cuts[i - 1] : cuts[i + 1]], none)
+    return [ranks[piece[a:b]] for a, b in zip(cuts, cuts[1:])]
+
+
+def _merge_long(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """The same merges with a heap of pairs, which keeps long pieces at n log n."""
     n = len(piece)
     end = list(range(1, n + 1))  # end[i]: where the token that starts at i ends; 0 once merged away
     before = list(range(-1, n))

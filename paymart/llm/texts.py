@@ -19,6 +19,8 @@ from pyspark.sql.types import StructType
 
 # Text handled at once by one task; larger single documents are taken alone.
 SLICE_BYTES = 4 << 20
+# Arrow data sent to a Python worker at once; the default of 64 MB costs each worker several times that.
+BATCH_BYTES = 8 << 20
 
 
 def text_slices(batch: pa.RecordBatch, texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
@@ -46,6 +48,7 @@ def annotate(
     text column, or the path to it inside structs.
     """
     fields = StructType.fromDDL(schema)
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     frame = docs.select(F.struct("*").alias("row"))
     whole = StructType([*frame.schema.fields]).add("out", fields)
     kinds = to_arrow_schema(fields)
