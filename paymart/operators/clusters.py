@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from paymart.session import checkpoint_dir
 
 
-def person_clusters(employees: DataFrame, max_rounds: int = 100) -> DataFrame:
+def person_clusters(employees: DataFrame) -> DataFrame:
     """One row per distinct employee id: cluster_id (smallest id) and cluster_size."""
     spark = employees.sparkSession
     checkpoint_dir(spark)
@@ -31,7 +31,7 @@ def person_clusters(employees: DataFrame, max_rounds: int = 100) -> DataFrame:
         .checkpoint()
     )
     labels = ids.select("employee_id", F.col("employee_id").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    while True:  # labels only fall, so the rounds end
         by_email = (
             edges.join(labels, "employee_id")
             .groupBy("email")
@@ -65,8 +65,6 @@ def person_clusters(employees: DataFrame, max_rounds: int = 100) -> DataFrame:
         labels = updated.select("employee_id", "label")
         if not updated.where(F.col("_changed")).take(1):
             break
-    else:
-        raise RuntimeError(f"labels still changing after {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "label").select(
         "employee_id", F.col("label").alias("cluster_id"), "cluster_size"

@@ -84,10 +84,6 @@ def pending_payments_aging(
     )
 
 
-# Largest pay calendar (rows) shipped whole to every task: centuries of periods.
-CALENDAR_BROADCAST_ROWS = 100_000
-
-
 def employees_without_payment(
     latest_emp: DataFrame, periods: DataFrame, txn: DataFrame
 ) -> DataFrame:
@@ -101,9 +97,6 @@ def employees_without_payment(
         "employee_id", "hire_date"
     ).distinct()
     calendar = periods.select("period_id", "period_end").distinct()
-    # Ship the calendar to every task only when it is checked to be small.
-    if calendar.count() <= CALENDAR_BROADCAST_ROWS:
-        calendar = F.broadcast(calendar)
     eligible = active.join(
         calendar,
         F.col("hire_date").isNull() | (F.col("hire_date") <= F.col("period_end")),

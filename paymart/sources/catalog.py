@@ -30,8 +30,10 @@ def table_exists(spark: SparkSession, name: str, database: str = DEFAULT_DATABAS
 
 
 def _version_root(spark: SparkSession, name: str, database: str) -> str:
+    # Beside the databases' own folders: dropping a managed table deletes its
+    # default location, and creating one there fails if the folder exists.
     warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-    return f"{warehouse}/{database}.db/{name.split('.')[-1]}"
+    return f"{warehouse}/versions/{database}/{name.split('.')[-1]}"
 
 
 def new_version_path(spark: SparkSession, name: str, database: str = DEFAULT_DATABASE) -> str:
@@ -82,22 +84,23 @@ def _same_columns(a, b) -> bool:
 
 
 def _point_table_at(spark, full, path, schema, partition_by) -> None:
-    # Declared columns spare Spark a schema inference pass over the new folder;
-    # partitioned layouts are still discovered from their folders.
-    parts = "" if partition_by else f"({schema.toDDL()})"
+    # Declared columns spare Spark a schema inference pass over the new folder,
+    # and let a result without rows be stored.
+    parts = f"({schema.toDDL()})"
+    layout = f"PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
     if spark.catalog.tableExists(full):
         if _same_columns(spark.table(full).schema, schema) and not partition_by:
             spark.sql(f"ALTER TABLE {full} SET LOCATION '{path}'")
             spark.sql(f"REFRESH TABLE {full}")
             return
         side = f"{full}__incoming_{uuid.uuid4().hex[:8]}"
-        spark.sql(f"CREATE TABLE {side} {parts} USING parquet LOCATION '{path}'")
+        spark.sql(f"CREATE TABLE {side} {parts} USING parquet {layout} LOCATION '{path}'")
         if partition_by:
             spark.sql(f"ALTER TABLE {side} RECOVER PARTITIONS")
         spark.sql(f"DROP TABLE {full}")
         spark.sql(f"ALTER TABLE {side} RENAME TO {full}")
     else:
-        spark.sql(f"CREATE TABLE {full} {parts} USING parquet LOCATION '{path}'")
+        spark.sql(f"CREATE TABLE {full} {parts} USING parquet {layout} LOCATION '{path}'")
         if partition_by:
             spark.sql(f"ALTER TABLE {full} RECOVER PARTITIONS")
     spark.sql(f"REFRESH TABLE {full}")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from paymart.functions import null_missing_tokens
 from paymart.schemas import RAW_SCHEMAS
-from paymart.sources.catalog import ensure_database, publish_table, qualified
+from paymart.sources.catalog import ensure_database, publish_table, table_exists
 
 RAW_DATABASE = "staging"
 
@@ -44,9 +44,8 @@ def declare_staging(spark: SparkSession, database: str = RAW_DATABASE) -> None:
     """Create the raw namespace and its three text tables if absent."""
     ensure_database(spark, database)
     for name, schema in RAW_SCHEMAS.items():
-        full = qualified(name, database)
-        if not spark.catalog.tableExists(full):
-            spark.createDataFrame([], schema).write.format("parquet").saveAsTable(full)
+        if not table_exists(spark, name, database):
+            publish_table(spark.createDataFrame([], schema), name, database)
 
 
 def load_staging(

@@ -133,3 +133,21 @@ def test_quarantine_tables_from_one_write(spark, sf001):
     assert_same_rows(clean, want_clean)
     assert_same_rows(bad, want_bad)
     assert clean.count() + bad.count() == s.transactions.count()
+
+
+def test_declared_tables_survive_a_new_catalog_and_changed_columns(spark):
+    from paymart.schemas import RAW_SCHEMAS
+    from paymart.sources.loads import declare_staging, full_refresh_load
+
+    declare_staging(spark, "used_wh")
+    for name in RAW_SCHEMAS:  # what a later session with an empty catalog finds
+        spark.sql(f"DROP TABLE used_wh.{name}")
+    declare_staging(spark, "used_wh")
+    changed = spark.createDataFrame([("a", 1), ("b", 2)], "other string, more int")
+    assert full_refresh_load(changed, "employees", "used_wh") == 2
+    assert sorted(map(tuple, spark.table("used_wh.employees").collect())) == [("a", 1), ("b", 2)]
+
+
+def test_partitioned_table_without_rows(spark):
+    empty = spark.createDataFrame([], "id int, year int")
+    assert publish_table(empty, "no_rows", "used_wh", partition_by=["year"]).count() == 0
