@@ -92,7 +92,7 @@ class Encoder:
         except KeyError:
             if len(known) > REMEMBERED_PIECES:
                 known.clear()
-            for p in set(pieces) - known.keys():
+            for p in {p for p in pieces if p not in known}:
                 known[p] = np.array(merge_ranked(p.encode(), self.ranks), np.int32).tobytes()
             found = [known[p] for p in pieces]
         return np.frombuffer(b"".join(found), np.int32)
