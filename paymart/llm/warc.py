@@ -8,6 +8,7 @@ checks the length and removes the chunked transfer framing.
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import posixpath
 import uuid
@@ -25,6 +26,7 @@ REVISIT_BYTES = 1000  # smaller payloads are stored again each time
 SEGMENT_BYTES = 16 << 10
 CHUNK_BYTES = 4 << 10
 ARCHIVE_BYTES = 64 << 20
+GZIP_LEVEL = 6
 _HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked\r\n\r\n"
 
 
@@ -69,8 +71,9 @@ def page_records(page: int | None, url: str | None, payload: bytes, digest: str,
 
 
 def write_archives(pages: DataFrame, folder: str) -> DataFrame:
-    """Write page_id, url and html as WARC files in ``folder``; returns their paths (``path``).
+    """Write page_id, url and html as compressed WARC files in ``folder``; returns their paths (``path``).
 
+    Each record is a gzip member of its own, so a reader can start at any record.
     Of pages with equal payloads of at least ``REVISIT_BYTES``, the one with the
     largest page_id is stored and the others refer to it. A null html is an
     empty payload. Pages without an id are always stored. Files of failed
@@ -88,10 +91,10 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
         for batch in batches:
             for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 if out is None:
-                    path = posixpath.join(base, f"{uuid.uuid4()}.warc")
-                    out = store.open_output_stream(path)
+                    path = posixpath.join(base, f"{uuid.uuid4()}.warc.gz")
+                    out = store.open_output_stream(path, compression=None)
                 for part in page_records(*row):
-                    out.write(part)
+                    out.write(gzip.compress(part, GZIP_LEVEL))
                 if out.tell() >= ARCHIVE_BYTES:
                     out.close()
                     out = None
