@@ -140,10 +140,11 @@ def read_archives(archives: DataFrame, folder: str) -> DataFrame:
     """page_id, record_type, refers_to, digest and payload of each response and revisit in the archives.
 
     A response whose segments do not add up to the stated length fails the job.
-    Revisits have no payload of their own.
+    Revisits have no payload of their own. Only segments are shuffled; each
+    archive is read once for them and once for the records that are complete.
     """
 
-    def read(batches):
+    def read(batches, segmented):
         store, _ = fs.FileSystem.from_uri(folder)
         names = ("origin", "number", "total", "page_id", "kind", "refers_to", "digest", "block")
         kinds = (pa.string(), pa.int32(), pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.string(), pa.binary())
@@ -159,6 +160,8 @@ def read_archives(archives: DataFrame, folder: str) -> DataFrame:
                 rows, size = [], 0
                 with store.open_input_stream(path) as stream:
                     for f, block in read_records(stream):
+                        if ("warc-segment-number" in f) != segmented:
+                            continue
                         origin = f.get("warc-segment-origin-id", f["warc-record-id"])
                         kind = f["warc-type"] if f["warc-type"] != "continuation" else None
                         digest = f.get("warc-payload-digest", "").removeprefix("sha1:") or None
@@ -171,11 +174,14 @@ def read_archives(archives: DataFrame, folder: str) -> DataFrame:
                     yield made(rows)
 
     schema = "origin string, number int, total long, page_id long, kind string, refers_to long, digest string, block binary"
-    segments = archives.repartition("path").mapInArrow(read, schema)
-    whole = segments.groupBy("origin").agg(
-        F.max("total").alias("total"),
-        *[F.max(c).alias(c) for c in ("page_id", "kind", "refers_to", "digest")],
-        F.sort_array(F.collect_list(F.struct("number", "block"))).alias("parts"),
+    archives = archives.repartition("path")
+    complete = archives.mapInArrow(lambda batches: read(batches, False), schema)
+    segments = archives.mapInArrow(lambda batches: read(batches, True), schema)
+    fields, part = ("page_id", "kind", "refers_to", "digest", "total"), F.struct("number", "block")
+    whole = complete.select(*fields, F.array(part).alias("parts")).union(
+        segments.groupBy("origin")
+        .agg(*[F.max(c).alias(c) for c in fields], F.sort_array(F.collect_list(part)).alias("parts"))
+        .select(*fields, "parts")
     )
 
     def join(batches):
@@ -193,9 +199,7 @@ def read_archives(archives: DataFrame, folder: str) -> DataFrame:
             columns = zip(*rows, strict=True) if rows else [()] * 5
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=["page_id", "record_type", "refers_to", "digest", "payload"])
 
-    return whole.select("page_id", "kind", "refers_to", "digest", "total", "parts").mapInArrow(
-        join, "page_id long, record_type string, refers_to long, digest string, payload binary"
-    )
+    return whole.mapInArrow(join, "page_id long, record_type string, refers_to long, digest string, payload binary")
 
 
 def archive_report(spark: SparkSession, data_dir: str) -> DataFrame:
