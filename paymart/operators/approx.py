@@ -5,13 +5,14 @@
 * Quantiles use Spark's Greenwald-Khanna summaries
   (``percentile_approx``); the result is always a value of the group and
   its rank error is at most ``1 / accuracy``.
-* Heavy payees are found from per-payee counts built by a hash
-  aggregate, which spills to disk instead of growing without bound, and
-  compared with the total in the same query.
+* Heavy payees come from a frequent-items sketch of fixed size
+  (``approx_top_k``), taken in the same pass as the total.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,11 +56,15 @@ def approx_net_pay_quantiles(enriched: DataFrame, accuracy: int = 10000) -> Data
 def heavy_payees(txn: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Payees holding at least ``min_share`` of all payment rows with a payee.
 
-    ``approx_rows`` is the payee's row count (exact here). The total is a
-    scalar subquery over the same rows, so no row is collected to the
-    driver.
+    One pass keeps a frequent-items sketch per task. ``approx_rows`` is never
+    below the payee's row count, so no heavy payee is missed; with
+    100 / ``min_share`` tracked payees it exceeds the count by less than a
+    twentieth of the threshold.
     """
-    rows = txn.where(F.col("employee_id").isNotNull())
-    total = rows.agg(F.count(F.lit(1))).scalar()
-    counts = rows.groupBy("employee_id").agg(F.count(F.lit(1)).alias("approx_rows"))
-    return counts.where(F.col("approx_rows") >= total * F.lit(min_share))
+    most, tracked = math.ceil(2 / min_share), math.ceil(100 / min_share)
+    found = txn.where(F.col("employee_id").isNotNull()).agg(
+        F.count(F.lit(1)).alias("total"),
+        F.expr(f"approx_top_k(employee_id, {most}, {tracked})").alias("top"),
+    )
+    payees = found.select("total", F.inline("top").alias("employee_id", "approx_rows"))
+    return payees.where(F.col("approx_rows") >= F.col("total") * F.lit(min_share)).drop("total")

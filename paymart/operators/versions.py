@@ -2,9 +2,10 @@
 
 Payments and employees can be delivered again in later load batches. The
 latest version of a key is the set of its distinct rows carrying the
-greatest load stamp. It is computed as distinct rows, a per-key maximum
-stamp (partial aggregation, so a hot key costs one row per task) and a
-semi join back on (key, stamp); no window spans a key's raw rows.
+greatest load stamp. It is computed as a per-key maximum stamp (partial
+aggregation, so a hot key costs one row per task), a semi join back on
+(key, stamp) and the distinct rows of what is left; no window spans a
+key's raw rows.
 """
 
 from __future__ import annotations
@@ -18,10 +19,10 @@ from paymart.schemas import STG_EMPLOYEE_COLUMNS
 
 def latest_versions(df: DataFrame, key: str, stamp: str = "_loaded_at") -> DataFrame:
     """Distinct rows of each non-null ``key`` that carry its greatest ``stamp``."""
-    rows = df.where(F.col(key).isNotNull()).distinct()
+    rows = df.where(F.col(key).isNotNull())
     newest = rows.groupBy(F.col(key).alias("_k")).agg(F.max(stamp).alias("_s"))
     cond = (rows[key] == newest["_k"]) & (rows[stamp] == newest["_s"])
-    return rows.join(newest, cond, "left_semi")
+    return rows.join(newest, cond, "left_semi").distinct()
 
 
 def latest_transaction_versions(txn: DataFrame) -> DataFrame:
