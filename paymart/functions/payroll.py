@@ -32,6 +32,11 @@ def round_cents_half_even(c: Column | str) -> Column:
     return F.bround(_col(c), 2).cast(MONEY)
 
 
+def sum_totals(c: str) -> Column:
+    """Sum of partial money totals, in the type that summing the amounts themselves gives."""
+    return F.sum(c).cast(T.DecimalType(MONEY.precision + 10, MONEY.scale))
+
+
 def mean_half_up(total: Column | str, count: Column | str, scale: int = 6) -> Column:
     """Exact mean of decimal amounts from their sum and count.
 

@@ -25,8 +25,8 @@ from paymart.operators import (
     staging,
     versions,
 )
-from paymart.plans import incremental, quarantine, refresh
-from paymart.plans.models import stage_landed, store_enriched
+from paymart.plans import quarantine, refresh
+from paymart.plans.models import Staged, stage_landed, store_enriched
 from paymart.schemas import COUNTRY_CODES, PAYMENT_STATUSES
 from paymart.sources import csvio, jdbc, landing, loads
 from paymart.sources.catalog import publish_table
@@ -89,7 +89,27 @@ def country_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payroll_summary_by_period_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.payroll_summary_by_period(stage_landed(spark, data_dir).enriched())
+    return marts.payroll_summary_by_period(stage_landed(spark, data_dir).payee_totals())
+
+
+def payroll_cube_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return marts.payroll_cube(stage_landed(spark, data_dir).enriched())
+
+
+# The books of 2025 close at this load time.
+CLOSING_TIME = "2026-01-01 00:00:00"
+
+
+def restated_payroll_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payroll figures of the closed books that later deliveries have changed."""
+    now = stage_landed(spark, data_dir)
+    known = f"_loaded_at < TIMESTAMP_NTZ '{CLOSING_TIME}'"
+    then = Staged(
+        now.employees.where(known), now.periods.where(known), now.transactions.where(known)
+    )
+    return marts.restated_payroll(
+        marts.payroll_summary(then.enriched()), marts.payroll_summary(now.enriched())
+    )
 
 
 # --- quality rules -------------------------------------------------------
@@ -162,11 +182,11 @@ def failed_payment_rate_by_country_job(spark: SparkSession, data_dir: str) -> Da
 
 
 def employee_year_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.employee_year_totals(stage_landed(spark, data_dir).enriched())
+    return reports.employee_year_totals(stage_landed(spark, data_dir).payee_totals())
 
 
 def top_earners_by_country_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.top_earners_by_country(stage_landed(spark, data_dir).enriched())
+    return reports.top_earners_by_country(stage_landed(spark, data_dir).payee_totals())
 
 
 def department_cost_share_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -330,37 +350,6 @@ def jdbc_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return jdbc.jdbc_scan(spark, EMBEDDED_JDBC_URL, "COUNTRY_TOTALS")
 
 
-# --- incremental upkeep -------------------------------------------------
-
-# Load days applied one batch at a time after the backfill of everything earlier.
-DAILY_BATCHES = 3
-
-
-def _backfill_then_daily(spark: SparkSession, data_dir: str, summary_table: str | None):
-    """One full build up to the last few load days, then one batch per remaining day."""
-    staged = stage_landed(spark, data_dir)
-    days = sorted(r["day"] for r in incremental.load_days(staged).collect())
-    split = max(len(days) - DAILY_BATCHES, 1)
-    backfill_until = days[split - 1]
-    incremental.apply_enrich_batch(
-        spark, staged, None, backfill_until, summary_table=summary_table
-    )
-    return incremental.run_enrich_batches(
-        spark, staged, days[split:], backfill_until, summary_table=summary_table
-    )
-
-
-def incremental_enrich_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill the enriched fact, then keep it current one load day at a time."""
-    return _backfill_then_daily(spark, data_dir, None)
-
-
-def refresh_affected_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Maintain the monthly summary by recomputing only the groups each day touches."""
-    _backfill_then_daily(spark, data_dir, "incremental_payroll_summary")
-    return spark.table("payroll.incremental_payroll_summary")
-
-
 # --- estimates, clusters and risk ----------------------------------------
 
 def approx_headcount_by_month_job(spark: SparkSession, data_dir: str) -> DataFrame:

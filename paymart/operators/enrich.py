@@ -80,6 +80,29 @@ def successful_payments(enriched: DataFrame) -> DataFrame:
     return enriched.where(F.col("is_successful"))
 
 
+def payee_period_totals(txn: DataFrame, employees: DataFrame, periods: DataFrame) -> DataFrame:
+    """Successful payments totalled by payee and period, with employee and period columns.
+
+    Totals come before the joins, so a payee with very many payments enters
+    them with one row per period. A repeated employee or period row repeats
+    the totals, just as it repeats each payment in the enriched fact.
+    """
+    totals = (
+        successful_payments(flag_successful(txn))
+        .groupBy("employee_id", "period_id")
+        .agg(
+            F.count("transaction_id").alias("payments"),
+            F.sum("gross_pay_usd").alias("gross_pay_usd"),
+            F.sum("deductions_usd").alias("deductions_usd"),
+            F.sum("net_pay_usd").alias("net_pay_usd"),
+            F.count("net_pay_usd").alias("net_payments"),
+            F.min("net_pay_usd").alias("min_net_pay_usd"),
+            F.max("net_pay_usd").alias("max_net_pay_usd"),
+        )
+    )
+    return attach_employee(attach_period(totals, periods), employees)
+
+
 # Reference SQL (DuckDB): the enriched fact as a CTE over the staging CTEs.
 ENRICHED_CTES_SQL = (
     STAGING_CTES_SQL

@@ -12,10 +12,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paymart.functions.payroll import mean_half_up, sum_totals
 from paymart.operators.enrich import ENRICHED_CTES_SQL, successful_payments
 
 SUMMARY_KEYS = ("period_year", "period_month", "country_code", "department")
 COUNTRY_KEYS = ("country_code", "period_year")
+CUBE_KEYS = ("period_year", "country_code", "department")
+CUBE_FLAGS = ("by_year", "by_country", "by_department")
+RESTATED = (
+    "headcount", "transaction_count", "total_gross_usd", "total_deductions_usd", "total_net_usd",
+)
 
 
 def _pay_measures(employee: str = "headcount", txns: str = "transaction_count") -> list[Column]:
@@ -68,23 +74,27 @@ def country_totals(enriched: DataFrame) -> DataFrame:
     )
 
 
-def payroll_summary_by_period(enriched: DataFrame) -> DataFrame:
-    """Like :func:`payroll_summary`, but one row per pay period, country and department."""
+def payroll_summary_by_period(payee_totals: DataFrame) -> DataFrame:
+    """Like :func:`payroll_summary`, but one row per pay period, country and department.
+
+    Reads payments already totalled by payee and period.
+    """
     return (
-        successful_payments(enriched)
-        .groupBy("period_id", "country_code", "department")
+        payee_totals.groupBy("period_id", "country_code", "department")
         .agg(
             F.min("period_year").alias("period_year"),
             F.min("period_month").alias("period_month"),
             F.min("pay_date").alias("pay_date"),
-            *_pay_measures(),
-            F.sum("gross_pay_usd").alias("total_gross_usd"),
-            F.sum("deductions_usd").alias("total_deductions_usd"),
-            F.sum("net_pay_usd").alias("total_net_usd"),
-            F.avg("net_pay_usd").alias("avg_net_pay_usd"),
-            F.min("net_pay_usd").alias("min_net_pay_usd"),
-            F.max("net_pay_usd").alias("max_net_pay_usd"),
+            F.count_distinct("employee_id").alias("headcount"),
+            F.sum("payments").alias("transaction_count"),
+            sum_totals("gross_pay_usd").alias("total_gross_usd"),
+            sum_totals("deductions_usd").alias("total_deductions_usd"),
+            sum_totals("net_pay_usd").alias("total_net_usd"),
+            F.sum("net_payments").alias("_net_payments"),
+            F.min("min_net_pay_usd").alias("min_net_pay_usd"),
+            F.max("max_net_pay_usd").alias("max_net_pay_usd"),
         )
+        .withColumn("avg_net_pay_usd", mean_half_up("total_net_usd", "_net_payments"))
         .select(
             "period_id",
             "period_year",
@@ -104,6 +114,67 @@ def payroll_summary_by_period(enriched: DataFrame) -> DataFrame:
     )
 
 
+def payroll_cube(enriched: DataFrame) -> DataFrame:
+    """Successful payments totalled for every combination of year, country and department.
+
+    The ``by_`` flags tell a total over all values of a column (false) from
+    the group of its null value (true). Payments are totalled per payee
+    before the eight groupings, so these expand payees, not payments.
+    """
+    per_payee = (
+        successful_payments(enriched)
+        .groupBy(*CUBE_KEYS, "employee_id")
+        .agg(
+            F.count("transaction_id").alias("payments"),
+            *[F.sum(f"{m}_usd").alias(m) for m in ("gross_pay", "deductions", "net_pay")],
+        )
+    )
+    cube = per_payee.cube(*CUBE_KEYS).agg(
+        *[(F.grouping(k) == 0).alias(f) for k, f in zip(CUBE_KEYS, CUBE_FLAGS)],
+        F.count_distinct("employee_id").alias("headcount"),
+        F.sum("payments").alias("transaction_count"),
+        sum_totals("gross_pay").alias("total_gross_usd"),
+        sum_totals("deductions").alias("total_deductions_usd"),
+        sum_totals("net_pay").alias("total_net_usd"),
+    )
+    # Without payments, the grand total would still be a row.
+    return cube.where("transaction_count IS NOT NULL").select(*CUBE_FLAGS, *CUBE_KEYS, *RESTATED)
+
+
+def restated_payroll(reported: DataFrame, current: DataFrame) -> DataFrame:
+    """Groups of two payroll summaries whose figures differ, with both sides' figures."""
+    sides = []
+    for name, summary in (("reported", reported), ("current", current)):
+        sides.append(
+            summary.select(
+                *[F.col(k).alias(f"{name}_{k}") for k in SUMMARY_KEYS],
+                *[F.col(c).alias(f"{name}_{c}") for c in RESTATED],
+                F.lit(True).alias(f"in_{name}"),
+            )
+        )
+    on = [F.col(f"reported_{k}").eqNullSafe(F.col(f"current_{k}")) for k in SUMMARY_KEYS]
+    pairs = sides[0].join(sides[1], on, "full")
+    change = (
+        F.when(F.col("in_reported").isNull(), "added")
+        .when(F.col("in_current").isNull(), "removed")
+        .when(
+            ~F.struct(*[f"reported_{c}" for c in RESTATED]).eqNullSafe(
+                F.struct(*[F.col(f"current_{c}").alias(f"reported_{c}") for c in RESTATED])
+            ),
+            "changed",
+        )
+    )
+    return (
+        pairs.withColumn("change", change)
+        .where("change IS NOT NULL")
+        .select(
+            *[F.coalesce(f"current_{k}", f"reported_{k}").alias(k) for k in SUMMARY_KEYS],
+            "change",
+            *[f"{side}_{c}" for c in RESTATED for side in ("reported", "current")],
+        )
+    )
+
+
 def mean_sql(col: str) -> str:
     """DuckDB text for the mean of a cents column, rounded half up to 6 decimals."""
     c = f"CAST(sum({col}) * 100 AS HUGEINT)"
@@ -147,3 +218,14 @@ SELECT period_id, min(period_year) AS period_year, min(period_month) AS period_m
        min(net_pay_usd) AS min_net_pay_usd, max(net_pay_usd) AS max_net_pay_usd
 FROM successful_payments
 GROUP BY period_id, country_code, department"""
+
+PAYROLL_CUBE_SQL = f"""WITH {ENRICHED_CTES_SQL}
+SELECT grouping(period_year) = 0 AS by_year, grouping(country_code) = 0 AS by_country,
+       grouping(department) = 0 AS by_department, period_year, country_code, department,
+       count(DISTINCT employee_id) AS headcount, count(transaction_id) AS transaction_count,
+       CAST(sum(gross_pay_usd) AS DECIMAL(22,2)) AS total_gross_usd,
+       CAST(sum(deductions_usd) AS DECIMAL(22,2)) AS total_deductions_usd,
+       CAST(sum(net_pay_usd) AS DECIMAL(22,2)) AS total_net_usd
+FROM successful_payments
+GROUP BY CUBE (period_year, country_code, department)
+HAVING count(*) > 0"""

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from paymart.functions.payroll import sum_totals
 from paymart.operators.enrich import ENRICHED_CTES_SQL, successful_payments
 from paymart.operators.staging import STAGING_CTES_SQL
 
@@ -38,31 +39,26 @@ def failed_payment_rate_by_country(enriched: DataFrame) -> DataFrame:
     )
 
 
-def employee_year_totals(enriched: DataFrame) -> DataFrame:
+def employee_year_totals(payee_totals: DataFrame) -> DataFrame:
     """Each employee's successful payments and pay totals per period year."""
-    return (
-        successful_payments(enriched)
-        .groupBy("employee_id", "period_year")
-        .agg(
-            F.count(F.lit(1)).alias("payments"),
-            F.sum("gross_pay_usd").alias("total_gross_usd"),
-            F.sum("deductions_usd").alias("total_deductions_usd"),
-            F.sum("net_pay_usd").alias("total_net_usd"),
-        )
+    return payee_totals.groupBy("employee_id", "period_year").agg(
+        F.sum("payments").alias("payments"),
+        sum_totals("gross_pay_usd").alias("total_gross_usd"),
+        sum_totals("deductions_usd").alias("total_deductions_usd"),
+        sum_totals("net_pay_usd").alias("total_net_usd"),
     )
 
 
-def top_earners_by_country(enriched: DataFrame, k: int = 10) -> DataFrame:
+def top_earners_by_country(payee_totals: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` employees with the largest successful net pay per country and year.
 
     Totals are aggregated per employee first; the rank filter lets Spark
     keep only ``k`` rows per group in each task before the final shuffle.
     """
     per_employee = (
-        successful_payments(enriched)
-        .where(F.col("employee_id").isNotNull() & F.col("net_pay_usd").isNotNull())
+        payee_totals.where(F.col("employee_id").isNotNull() & F.col("net_pay_usd").isNotNull())
         .groupBy("country_code", "period_year", "employee_id")
-        .agg(F.sum("net_pay_usd").alias("total_net_usd"))
+        .agg(sum_totals("net_pay_usd").alias("total_net_usd"))
     )
     w = Window.partitionBy("country_code", "period_year").orderBy(
         F.col("total_net_usd").desc(), F.col("employee_id").asc()

@@ -21,6 +21,7 @@ it gives the same table.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
@@ -41,13 +42,12 @@ from paymart.sources.catalog import (
 )
 from paymart.session import checkpoint_dir
 
+PAYMENT_STAMP = "_payment_loaded_at"
 
 
 def _load_day() -> F.Column:
     return F.to_date("_loaded_at")
 
-PAYMENT_STAMP = "_payment_loaded_at"
-
 
 # --- current payments ----------------------------------------------------
 
@@ -58,20 +58,49 @@ def _version_month() -> F.Column:
     return F.coalesce(F.date_format("_loaded_at", "yyyy-MM"), F.lit("unknown"))
 
 
-def _create_current_table(spark: SparkSession, full: str, batch: DataFrame) -> None:
-    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in batch.schema.fields)
-    root = new_version_path(spark, full.split(".")[-1], full.split(".")[0])
+def _current_version(spark: SparkSession, full: str, which: str = "current_version") -> str | None:
+    """The stored table that the current-payments view reads, if there is one."""
+    if not spark.catalog.tableExists(full):
+        return None
+    properties = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {full}").collect()}
+    return properties.get(which)
+
+
+def current_month_folders(
+    spark: SparkSession, table: str = "current_transactions", database: str = DEFAULT_DATABASE
+) -> dict[str, str]:
+    """The folder holding each load month of the current-payments table."""
+    version = _current_version(spark, qualified(table, database))
+    if version is None:
+        return {}
+    months = [r[0].split("=", 1)[1] for r in spark.sql(f"SHOW PARTITIONS {version}").collect()]
+    return {
+        m: spark.sql(f"DESCRIBE FORMATTED {version} PARTITION (`{VERSION_MONTH}` = '{m}')")
+        .where("col_name = 'Location'")
+        .first()[1]
+        for m in months
+    }
+
+
+def _switch_current(spark: SparkSession, full: str, version: str) -> None:
+    """Let the view read ``version``: one catalog change, so readers see all of it or none."""
+    previous = _current_version(spark, full)
+    outdated = _current_version(spark, full, "previous_version")
+    columns = ", ".join(f"`{c}`" for c in STG_TRANSACTION_COLUMNS)
     spark.sql(
-        f"CREATE TABLE {full} ({cols}, `{VERSION_MONTH}` string) USING parquet "
-        f"PARTITIONED BY (`{VERSION_MONTH}`) LOCATION '{root}'"
+        f"CREATE OR REPLACE VIEW {full} TBLPROPERTIES ('current_version' = '{version}', "
+        f"'previous_version' = '{previous or version}') AS SELECT {columns} FROM {version}"
     )
+    # Readers that began on the previous version can finish; the one before it loses its entry.
+    if outdated not in (None, previous):
+        spark.sql(f"DROP TABLE IF EXISTS {outdated}")
 
 
 def reset_current_table(
     spark: SparkSession, table: str = "current_transactions", database: str = DEFAULT_DATABASE
 ) -> None:
     """Forget the catalog entry of a current-payments table (its files stay)."""
-    spark.sql(f"DROP TABLE IF EXISTS {qualified(table, database)}")
+    spark.sql(f"DROP VIEW IF EXISTS {qualified(table, database)}")
 
 
 def current_transactions(
@@ -84,6 +113,18 @@ def current_transactions(
     return spark.table(full).select(*STG_TRANSACTION_COLUMNS)
 
 
+def current_transactions_months(
+    spark: SparkSession, table: str = "current_transactions", database: str = DEFAULT_DATABASE
+) -> DataFrame:
+    """Rows and distinct payments in each load month of the current-payments table."""
+    version = spark.table(_current_version(spark, qualified(table, database)))
+    month = F.to_date(F.concat(F.nullif(F.col(VERSION_MONTH), F.lit("unknown")), F.lit("-01")))
+    return version.groupBy(month.alias("load_month")).agg(
+        F.count(F.lit(1)).alias("row_count"),
+        F.count_distinct("transaction_id").alias("transaction_ids"),
+    )
+
+
 def upsert_transactions(
     spark: SparkSession,
     batch: DataFrame,
@@ -95,50 +136,55 @@ def upsert_transactions(
     New ids are inserted; for known ids the version with the greater load
     stamp wins (distinct rows sharing the greatest stamp are all kept).
 
-    The table is partitioned by the load month of each stored version. A
-    merge rewrites only the months that hold an earlier version of a batch
-    id, plus the batch's own months; every other month is left as it is.
-    The rewritten months go to a fresh folder and each month's partition is
-    then pointed at it, so a merge that stops part way leaves every month
-    readable, and running it again gives the same table.
+    Rows are stored by the load month of each version. A merge rewrites only
+    the months that hold an earlier version of a batch id, plus the batch's
+    own months, into a fresh folder. A new partition list then names these
+    and the untouched months' folders, and a single catalog change makes
+    readers use it. A merge that stops at any point leaves the table as it
+    was, and running it again gives the same table.
     """
     ensure_database(spark, database)
     full = qualified(table, database)
     batch = batch.select(*STG_TRANSACTION_COLUMNS)
-    if not spark.catalog.tableExists(full):
-        _create_current_table(spark, full, batch)
-    stored = spark.table(full)
-    ids = batch.select(F.col("transaction_id").alias("_id")).distinct()
-    earlier = stored.join(ids, stored["transaction_id"] == ids["_id"], "left_semi")
+    version = _current_version(spark, full)
     # Months are few (one per calendar month of loads), so they are listed on the driver.
-    months = {r[0] for r in earlier.select(VERSION_MONTH).distinct().collect()}
-    months |= {r[0] for r in batch.select(_version_month()).distinct().collect()}
-    if not months:
-        return stored.select(*STG_TRANSACTION_COLUMNS)
-    touched = stored.where(F.col(VERSION_MONTH).isin(sorted(months))).drop(VERSION_MONTH)
-    merged = latest_versions(touched.unionByName(batch), "transaction_id").withColumn(
-        VERSION_MONTH, _version_month()
-    )
+    months = {r[0] for r in batch.select(_version_month()).distinct().collect()}
+    if version is not None:
+        if not months:
+            return current_transactions(spark, table, database)
+        stored = spark.table(version)
+        ids = batch.select(F.col("transaction_id").alias("_id")).distinct()
+        earlier = stored.join(ids, stored["transaction_id"] == ids["_id"], "left_semi")
+        months |= {r[0] for r in earlier.select(VERSION_MONTH).distinct().collect()}
+        touched = stored.where(F.col(VERSION_MONTH).isin(sorted(months))).drop(VERSION_MONTH)
+        merged = touched.unionByName(batch)
+    else:
+        merged = batch
     path = new_version_path(spark, table, database)
-    merged.write.mode("errorifexists").partitionBy(VERSION_MONTH).parquet(path)
-    written = {
-        r[0] for r in spark.read.parquet(path).select(VERSION_MONTH).distinct().collect()
+    folders = {
+        m: f for m, f in current_month_folders(spark, table, database).items() if m not in months
     }
-    existing = {
-        r[0].split("=", 1)[1] for r in spark.sql(f"SHOW PARTITIONS {full}").collect()
-    }
-    # Point months at their new rows first, then drop months left empty.
-    for month in sorted(written):
-        spec = f"PARTITION (`{VERSION_MONTH}` = '{month}')"
-        location = f"{path}/{VERSION_MONTH}={month}"
-        if month in existing:
-            spark.sql(f"ALTER TABLE {full} {spec} SET LOCATION '{location}'")
-        else:
-            spark.sql(f"ALTER TABLE {full} ADD {spec} LOCATION '{location}'")
-    for month in sorted((months & existing) - written):
-        spark.sql(f"ALTER TABLE {full} DROP IF EXISTS PARTITION (`{VERSION_MONTH}` = '{month}')")
-    spark.catalog.refreshTable(full)
-    return spark.table(full).select(*STG_TRANSACTION_COLUMNS)
+    if months:
+        merged = latest_versions(merged, "transaction_id").withColumn(
+            VERSION_MONTH, _version_month()
+        )
+        merged.write.mode("errorifexists").partitionBy(VERSION_MONTH).parquet(path)
+        written = spark.read.parquet(path).select(F.col(VERSION_MONTH).cast("string")).distinct()
+        folders |= {r[0]: f"{path}/{VERSION_MONTH}={r[0]}" for r in written.collect()}
+    incoming = f"{full}__{uuid.uuid4().hex[:8]}"
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in batch.schema.fields)
+    spark.sql(
+        f"CREATE TABLE {incoming} ({columns}, `{VERSION_MONTH}` string) USING parquet "
+        f"PARTITIONED BY (`{VERSION_MONTH}`) LOCATION '{path}'"
+    )
+    if folders:
+        partitions = " ".join(
+            f"PARTITION (`{VERSION_MONTH}` = '{m}') LOCATION '{f}'"
+            for m, f in sorted(folders.items())
+        )
+        spark.sql(f"ALTER TABLE {incoming} ADD {partitions}")
+    _switch_current(spark, full, incoming)
+    return current_transactions(spark, table, database)
 
 
 # --- load watermark ------------------------------------------------------
@@ -249,17 +295,23 @@ def apply_enrich_batch(
         removed = marked.where(hit).drop("_emp_hit", "_per_hit")
         new_table = keep.unionByName(recomputed)
 
-    touched = None
-    if summary_table is not None and removed is not None:
-        changed = recomputed.unionByName(removed)
-        # The touched groups are few; checkpointing cuts them loose from the old table version.
-        touched = changed.select(*SUMMARY_KEYS).distinct().checkpoint(eager=True)
-
+    if summary_table is None:
+        return publish_table(new_table, table, database).select(*ENRICHED_COLUMNS)
+
+    # The groups to recompute are stored before the fact is replaced and emptied
+    # after the summary is: a stop in between leaves them for the next run.
+    waiting = f"{summary_table}_waiting"
+    if removed is not None:
+        changed = recomputed.unionByName(removed).select(*SUMMARY_KEYS)
+        if spark.catalog.tableExists(qualified(waiting, database)):
+            changed = changed.unionByName(spark.table(qualified(waiting, database)))
+        touched = publish_table(changed.distinct(), waiting, database)
     stored_new = publish_table(new_table, table, database)
-    if summary_table is not None and touched is None:
+    if removed is None:
         publish_table(payroll_summary(stored_new), summary_table, database)
-    elif summary_table is not None:
+    else:
         _refresh_summary_groups(spark, stored_new, touched, summary_table, database)
+    publish_table(stored_new.select(*SUMMARY_KEYS).limit(0), waiting, database)
     return stored_new.select(*ENRICHED_COLUMNS)
 
 

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paymart.operators.enrich import int_payroll_enriched
+from paymart.operators.enrich import int_payroll_enriched, payee_period_totals
 from paymart.operators.marts import country_totals, payroll_summary
 from paymart.operators.staging import stg_employees, stg_pay_periods, stg_transactions
 from paymart.sources.catalog import DEFAULT_DATABASE, publish_table
@@ -24,6 +24,9 @@ class Staged:
     def enriched(self) -> DataFrame:
         return int_payroll_enriched(self.transactions, self.employees, self.periods)
 
+    def payee_totals(self) -> DataFrame:
+        return payee_period_totals(self.transactions, self.employees, self.periods)
+
 
 def stage(raw: dict[str, DataFrame]) -> Staged:
     """Clean the three landed tables keyed employees, pay_periods, transactions."""

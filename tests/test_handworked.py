@@ -2,8 +2,15 @@
 
 from decimal import Decimal as D
 
-from paymart.operators.marts import country_totals, payroll_summary
+from paymart.operators.marts import (
+    country_totals,
+    payroll_cube,
+    payroll_summary,
+    payroll_summary_by_period,
+    restated_payroll,
+)
 from paymart.operators.quality import RULES, quality_report
+from paymart.operators.reports import employee_year_totals, top_earners_by_country
 from paymart.plans.models import stage
 from tests.builders import handworked
 
@@ -62,3 +69,44 @@ def test_quality_report_failures(spark):
     got = [report[(m, c, r)][0] for m, c, r, _ in RULES]
     assert got == [0, 0, 1, 1, 0, 1, 1, 1, 0, 1, 1, 1, 1]
     assert all(report[k][1] == (report[k][0] == 0) for k in report)
+
+
+def test_reports_on_payee_totals(spark):
+    totals = stage(handworked(spark)).payee_totals()
+    assert _rows(employee_year_totals(totals), 1) == [
+        ("E1", 2024, 2, D("10000.00"), D("2000.00"), D("7900.00")),
+        ("E2", 2024, 1, D("3000.00"), D("600.00"), None),
+        ("E3", None, 1, D("200.00"), D("50.00"), D("150.00")),
+        ("E9", 2024, 1, D("100.00"), D("20.00"), D("80.00")),
+    ]
+    assert _rows(top_earners_by_country(totals), 1) == [
+        ("NG", 2024, 1, "E1", D("7900.00")),
+        (None, 2024, 1, "E9", D("80.00")),
+        ("XX", None, 1, "E3", D("150.00")),
+    ]
+    first = payroll_summary_by_period(totals).where("period_id = 'PP0001'").first()
+    assert tuple(first)[4:] == (
+        "NG", "Finance", 2, 2, D("8000.00"), D("1600.00"), D("4000.00"), D("4000.000000"),
+        D("4000.00"), D("4000.00"),
+    )
+
+
+def test_payroll_cube_tells_null_groups_from_totals(spark):
+    cube = payroll_cube(stage(handworked(spark)).enriched())
+    total = cube.where("NOT by_year AND NOT by_country AND NOT by_department").collect()
+    assert [tuple(r)[6:9] for r in total] == [(4, 5, D("13300.00"))]
+    unknown = cube.where("by_country AND NOT by_year AND NOT by_department AND country_code IS NULL")
+    assert [tuple(r)[6:9] for r in unknown.collect()] == [(1, 1, D("100.00"))]
+    assert payroll_cube(stage(handworked(spark)).enriched().where("false")).count() == 0
+
+
+def test_restated_payroll(spark):
+    enriched = stage(handworked(spark)).enriched()
+    now = payroll_summary(enriched)
+    assert restated_payroll(now, now).count() == 0
+    then = payroll_summary(enriched.where("transaction_id NOT IN ('T2', 'T4')"))
+    got = {r["change"]: r for r in restated_payroll(then, now).collect()}
+    assert set(got) == {"added", "changed"}
+    assert tuple(got["added"])[:7] == (2024, 3, None, None, "added", None, 1)
+    assert tuple(got["changed"])[5:11] == (2, 2, 2, 3, D("8000.00"), D("13000.00"))
+    assert {r["change"] for r in restated_payroll(now, then).collect()} == {"removed", "changed"}

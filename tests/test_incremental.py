@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from paymart.operators.marts import payroll_summary
@@ -107,12 +108,7 @@ def test_upsert_rewrites_only_touched_months(spark):
     incremental.upsert_transactions(spark, old, "months", "inc_test")
 
     def locations():
-        return {
-            r[0]: spark.sql(
-                f"DESCRIBE FORMATTED inc_test.months PARTITION ({r[0].replace('=', '=' + chr(39))}')"
-            ).where("col_name = 'Location'").first()[1]
-            for r in spark.sql("SHOW PARTITIONS inc_test.months").collect()
-        }
+        return incremental.current_month_folders(spark, "months", "inc_test")
 
     before = locations()
     update = stg_transactions(
@@ -122,7 +118,59 @@ def test_upsert_rewrites_only_touched_months(spark):
     )
     merged = incremental.upsert_transactions(spark, update, "months", "inc_test")
     after = locations()
-    assert after["_load_month=2024-02"] == before["_load_month=2024-02"]
-    assert "_load_month=2024-01" not in after
+    assert after["2024-02"] == before["2024-02"]
+    assert "2024-01" not in after
     assert sorted((r.transaction_id, r.status) for r in merged.collect()) == [
         ("A1", "PROCESSED"), ("B1", "PROCESSED")]
+    months = incremental.current_transactions_months(spark, "months", "inc_test").collect()
+    assert sorted((str(r[0]), r[1], r[2]) for r in months) == [("2024-02-01", 1, 1), ("2024-03-01", 1, 1)]
+
+
+class Stopped(Exception):
+    pass
+
+
+def _stop(*args, **kwargs):
+    raise Stopped
+
+
+def test_stopped_merge_leaves_the_table_whole(spark, monkeypatch):
+    txn = _landed(spark).transactions
+    cut = F.lit("2025-01-02 00:00:00").cast("timestamp_ntz")
+    first, rest = txn.where(F.col("_loaded_at") < cut), txn.where(F.col("_loaded_at") >= cut)
+    incremental.upsert_transactions(spark, first, "stopped", "inc_test")
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(incremental, "_switch_current", _stop)
+        incremental.upsert_transactions(spark, rest, "stopped", "inc_test")
+    now = incremental.current_transactions(spark, "stopped", "inc_test")
+    assert_same_rows(now, latest_transaction_versions(first))
+    merged = incremental.upsert_transactions(spark, rest, "stopped", "inc_test")
+    assert_same_rows(merged, latest_transaction_versions(txn))
+
+
+def test_summary_is_whole_after_a_stop_behind_the_fact(spark, monkeypatch):
+    """The employee moves, so the old department's group must go, although the stop
+    came when the fact no longer showed it."""
+    emp = raw_employees(
+        spark,
+        [
+            ("E1", "Ann", "Lee", "ann@x", "US", "HR", "60000", "true", "2025-01-01 00:00:00"),
+        ],
+    )
+    moved = raw_employees(
+        spark,
+        [
+            ("E1", "Ann", "Lee", "ann@x", "US", "Legal", "60000", "true", "2025-01-02 00:00:00"),
+        ],
+    )
+    pay = raw_transactions(spark, [("T1", "E1", "PP0001", "10", "1", "9", "PROCESSED")])
+    before = stage({"employees": emp, "pay_periods": raw_calendar(spark), "transactions": pay})
+    after = stage({"employees": moved, "pay_periods": raw_calendar(spark), "transactions": pay})
+    day1, day2 = dt.date(2025, 1, 1), dt.date(2025, 1, 2)
+    names = ("stop_enriched", "stop_summary", "inc_test")
+    incremental.apply_enrich_batch(spark, before, None, day1, *names)
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(incremental, "_refresh_summary_groups", _stop)
+        incremental.apply_enrich_batch(spark, after, day1, day2, *names)
+    incremental.apply_enrich_batch(spark, after, day1, day2, *names)
+    assert_same_rows(spark.table("inc_test.stop_summary"), payroll_summary(after.enriched()))

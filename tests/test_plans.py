@@ -61,3 +61,18 @@ def test_sort_merge_path_gives_the_same_rows(spark, data_root, name):
         assert_matches_sql(df, sql, data_dir)
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.mark.parametrize(
+    "job",
+    [jobs.employee_year_totals_job, jobs.top_earners_by_country_job, jobs.payroll_summary_by_period_job],
+    ids=lambda j: j.__name__,
+)
+def test_payments_are_totalled_before_the_employee_join(spark, sf001, job):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(job(spark, sf001))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # Operators print from the result down to the scans.
+    assert "functions=[partial_" in plan[plan.rindex("SortMergeJoin"):]

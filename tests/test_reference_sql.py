@@ -39,6 +39,7 @@ CASES = {
     "status_breakdown": (jobs.status_breakdown_job, reports.STATUS_BREAKDOWN_SQL),
     "failed_payment_rate_by_country": (
         jobs.failed_payment_rate_by_country_job, reports.FAILED_PAYMENT_RATE_BY_COUNTRY_SQL),
+    "payroll_cube": (jobs.payroll_cube_job, marts.PAYROLL_CUBE_SQL),
     "employee_year_totals": (jobs.employee_year_totals_job, reports.EMPLOYEE_YEAR_TOTALS_SQL),
     "top_earners_by_country": (jobs.top_earners_by_country_job, reports.TOP_EARNERS_BY_COUNTRY_SQL),
     "department_cost_share": (jobs.department_cost_share_job, reports.DEPARTMENT_COST_SHARE_SQL),
@@ -75,8 +76,6 @@ CASES = {
     "export_mart_csv": (jobs.export_mart_csv_job, jobs.EXPORT_MART_CSV_SQL),
     "write_enriched_by_year": (jobs.write_enriched_by_year_job, jobs.WRITE_ENRICHED_BY_YEAR_SQL),
     "jdbc_export": (jobs.jdbc_export_job, marts.COUNTRY_TOTALS_SQL),
-    "incremental_enrich": (jobs.incremental_enrich_job, enrich.INT_PAYROLL_ENRICHED_SQL),
-    "refresh_affected_summary": (jobs.refresh_affected_summary_job, marts.PAYROLL_SUMMARY_SQL),
     "approx_heavy_payees": (jobs.approx_heavy_payees_job, jobs.APPROX_HEAVY_PAYEES_SQL),
     "person_clusters": (jobs.person_clusters_job, jobs.PERSON_CLUSTERS_SQL),
 }
