@@ -369,16 +369,14 @@ def person_clusters_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def failed_payment_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train on settled payments, score every pending one (latest versions only)."""
+    """Score every pending payment from the settled ones of earlier years (latest versions only)."""
     s = stage_landed(spark, data_dir)
     latest = enrich.int_payroll_enriched(
         versions.latest_transaction_versions(s.transactions),
-        versions.latest_employee_records(s.employees),
+        risk.one_row_per_employee(versions.latest_employee_records(s.employees)),
         risk.one_row_per_period(s.periods),
     )
-    features = risk.payment_features(latest).checkpoint()
-    model = risk.fit_failure_model(features)
-    return risk.score_pending(model, features)
+    return risk.score_pending_by_year(risk.payment_features(latest).checkpoint())
 
 
 # Reference SQL (DuckDB) for the jobs above that fix their own parameters.

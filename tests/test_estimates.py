@@ -1,15 +1,17 @@
 """Queries without an exact reference: checked against brute force and their bounds."""
 
+import os
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from paymart import jobs
 from paymart.operators import approx, clusters, risk, versions
-from paymart.operators.enrich import int_payroll_enriched, successful_payments
-from paymart.plans.models import stage_landed
+from paymart.operators.enrich import successful_payments
+from paymart.plans.models import stage, stage_landed
 from paymart.operators.staging import stg_employees
-from tests.builders import raw_employees
+from tests.builders import raw_calendar, raw_employees, raw_transactions
 
 
 def test_headcount_estimate_within_bound(spark, sf01):
@@ -146,20 +148,39 @@ def test_history_snapshot_matches_walk(spark, sf01):
     assert got == want
 
 
-def test_failure_model_scores_every_pending_payment(spark, sf01):
-    scored = jobs.failed_payment_model_job(spark, sf01)
-    rows = scored.collect()
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_failure_model_scores_every_pending_payment(spark, data_root, folder):
+    data_dir = os.path.join(data_root, folder)
+    rows = jobs.failed_payment_model_job(spark, data_dir).collect()
     assert rows and all(0.0 <= r.failure_risk <= 1.0 for r in rows)
-    s = stage_landed(spark, sf01)
-    latest = versions.latest_transaction_versions(s.transactions)
+    latest = versions.latest_transaction_versions(stage_landed(spark, data_dir).transactions)
     assert len(rows) == latest.where("status = 'PENDING'").count()
-    features = risk.payment_features(
-        int_payroll_enriched(
-            latest, versions.latest_employee_records(s.employees), risk.one_row_per_period(s.periods)
-        )
+
+
+def test_failure_model_finds_a_pattern_in_later_payments(spark):
+    # Made-up payments: those to Sales mostly fail, all others mostly succeed.
+    emp = raw_employees(
+        spark,
+        [(f"E{i}", "Ann", "Lee", f"a{i}@x", "US", "Sales" if i % 2 else "HR", "60000", "true")
+         for i in range(20)],
+    )
+    pay = []
+    for i in range(20):
+        for p in range(1, 25):
+            usual = (7 * i + p) % 10 != 0
+            status = "FAILED" if usual == bool(i % 2) else "PROCESSED"
+            pay.append((f"T{i}-{p}", f"E{i}", f"PP{p:04d}", "5000", "1000", "4000", status))
+    pay.append(("T-sales", "E1", "PP0024", "5000", "1000", "4000", "PENDING"))
+    pay.append(("T-hr", "E2", "PP0024", "5000", "1000", "4000", "PENDING"))
+    pay.append(("T-first", "E1", "PP0001", "5000", "1000", "4000", "PENDING"))
+    staged = stage(
+        {"employees": emp, "pay_periods": raw_calendar(spark, 24),
+         "transactions": raw_transactions(spark, pay)}
     )
-    auc = risk.held_out_auc(features)
-    assert 0.0 <= auc <= 1.0
+    features = risk.payment_features(staged.enriched())
+    assert risk.later_year_auc(features) > 0.85
+    risks = {r.transaction_id: r.failure_risk for r in risk.score_pending_by_year(features).collect()}
+    assert risks["T-sales"] > 0.7 and risks["T-hr"] < 0.3 and risks["T-first"] == 0.5
 
 
 def test_person_clusters_long_chain(spark):
