@@ -12,6 +12,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paymart.operators import (
     approx,
@@ -96,6 +97,21 @@ def payroll_cube_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.payroll_cube(stage_landed(spark, data_dir).enriched())
 
 
+def payroll_summary_filtered_read_job(
+    spark: SparkSession, data_dir: str, year: int = 2025, country: str = "DE"
+) -> DataFrame:
+    """Monthly summary of one country and year, from a fact stored by year and country.
+
+    The read opens only that year's and country's folder. Rebalancing before
+    the write gives each folder few files and splits a large country.
+    """
+    keys = ["period_year", "country_code"]
+    enriched = stage_landed(spark, data_dir).enriched().hint("rebalance", *keys)
+    stored = publish_table(enriched, "enriched_by_year_and_country", partition_by=keys)
+    wanted = (F.col("period_year") == year) & (F.col("country_code") == country)
+    return marts.payroll_summary(stored.where(wanted))
+
+
 # The books of 2025 close at this load time.
 CLOSING_TIME = "2026-01-01 00:00:00"
 
@@ -416,3 +432,6 @@ APPROX_HEAVY_PAYEES_SQL = f"""WITH {staging.STAGING_CTES_SQL},
 p AS (SELECT employee_id FROM stg_transactions WHERE employee_id IS NOT NULL)
 SELECT employee_id, count(*) AS approx_rows FROM p GROUP BY employee_id
 HAVING count(*) >= 0.01 * (SELECT count(*) FROM p)"""
+
+PAYROLL_SUMMARY_FILTERED_READ_SQL = f"""SELECT * FROM ({marts.PAYROLL_SUMMARY_SQL})
+WHERE period_year = 2025 AND country_code = 'DE'"""

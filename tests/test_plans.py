@@ -76,3 +76,8 @@ def test_payments_are_totalled_before_the_employee_join(spark, sf001, job):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     # Operators print from the result down to the scans.
     assert "functions=[partial_" in plan[plan.rindex("SortMergeJoin"):]
+
+
+def test_filtered_summary_reads_one_partition(spark, sf001):
+    plan = _plan(jobs.payroll_summary_filtered_read_job(spark, sf001))
+    assert "(period_year#" in plan[plan.index("PartitionFilters"):plan.index("PushedFilters")]
