@@ -205,6 +205,11 @@ def top_earners_by_country_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.top_earners_by_country(stage_landed(spark, data_dir).payee_totals())
 
 
+def pay_period_variance_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = stage_landed(spark, data_dir)
+    return reports.pay_period_variance(s.payee_totals(), s.periods)
+
+
 def department_cost_share_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.department_cost_share(stage_landed(spark, data_dir).enriched())
 

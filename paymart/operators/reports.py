@@ -76,6 +76,54 @@ def top_earners_by_country(payee_totals: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+def pay_period_variance(payee_totals: DataFrame, periods: DataFrame) -> DataFrame:
+    """How each country's net pay changed between neighbouring pay periods, and through whom.
+
+    Every payee's total counts as current pay in its own period and as
+    previous pay in the next one. Payees present on one side only joined or
+    left. Payments without an employee id are left out.
+    """
+    # One row per pay period: the calendar grows with time, not with payments.
+    in_order = Window.orderBy("period_id")
+    calendar = periods.select("period_id").distinct().select(
+        F.col("period_id").alias("_period"),
+        F.lag("period_id").over(in_order).alias("_before"),
+        F.lead("period_id").over(in_order).alias("_after"),
+    )
+    pay = (
+        payee_totals.where(F.col("employee_id").isNotNull())
+        .groupBy("period_id", "country_code", "employee_id")
+        .agg(F.coalesce(sum_totals("net_pay_usd"), F.lit(0).cast("decimal(22,2)")).alias("net"))
+        .join(calendar, F.col("period_id") == F.col("_period"))
+    )
+    current = pay.where("_before IS NOT NULL").select(
+        "period_id", "country_code", "employee_id", F.col("net").alias("current")
+    )
+    previous = pay.where("_after IS NOT NULL").select(
+        F.col("_after").alias("period_id"), "country_code", "employee_id", F.col("net").alias("previous")
+    )
+    payees = (
+        current.unionByName(previous, allowMissingColumns=True)
+        .groupBy("period_id", "country_code", "employee_id")
+        .agg(F.max("current").alias("current"), F.max("previous").alias("previous"))
+    )
+    joined, left = F.col("previous").isNull(), F.col("current").isNull()
+
+    def total(amount, condition):
+        return F.sum(F.when(condition, amount).otherwise(0)).cast("decimal(22,2)")
+
+    return payees.groupBy("period_id", "country_code").agg(
+        total(F.col("previous"), ~joined).alias("previous_net_usd"),
+        total(F.col("current"), ~left).alias("current_net_usd"),
+        F.count_if(joined).alias("joiners"),
+        F.count_if(left).alias("leavers"),
+        F.count_if(~joined & ~left).alias("stayers"),
+        total(F.col("current"), joined).alias("joiners_net_usd"),
+        total(F.col("previous"), left).alias("leavers_net_usd"),
+        total(F.col("current") - F.col("previous"), ~joined & ~left).alias("stayers_change_usd"),
+    )
+
+
 def department_cost_share(enriched: DataFrame) -> DataFrame:
     """Each department's share of successful gross pay in its country and year."""
     per_dept = (
@@ -247,3 +295,23 @@ x AS (SELECT transaction_id, employee_id, status, annual_salary_usd,
       WHERE annual_salary_usd IS NOT NULL AND gross_pay_usd IS NOT NULL)
 SELECT *, CAST(gross_pay_usd - expected_gross_usd AS DECIMAL(13,2)) AS difference
 FROM x WHERE gross_pay_usd <> expected_gross_usd"""
+
+PAY_PERIOD_VARIANCE_SQL = f"""WITH {ENRICHED_CTES_SQL},
+cal AS (SELECT period_id, lag(period_id) OVER (ORDER BY period_id) AS before
+        FROM (SELECT DISTINCT period_id FROM stg_pay_periods)),
+pay AS (SELECT period_id, country_code, employee_id, coalesce(sum(net_pay_usd), 0) AS net
+        FROM successful_payments WHERE employee_id IS NOT NULL GROUP BY ALL),
+cur AS (SELECT p.* FROM pay p JOIN cal c ON p.period_id = c.period_id WHERE c.before IS NOT NULL),
+prev AS (SELECT c.period_id, p.country_code, p.employee_id, p.net FROM pay p JOIN cal c ON p.period_id = c.before)
+SELECT coalesce(cur.period_id, prev.period_id) AS period_id,
+       coalesce(cur.country_code, prev.country_code) AS country_code,
+       CAST(coalesce(sum(prev.net), 0) AS DECIMAL(22,2)) AS previous_net_usd,
+       CAST(coalesce(sum(cur.net), 0) AS DECIMAL(22,2)) AS current_net_usd,
+       count(*) FILTER (prev.net IS NULL) AS joiners, count(*) FILTER (cur.net IS NULL) AS leavers,
+       count(*) FILTER (cur.net IS NOT NULL AND prev.net IS NOT NULL) AS stayers,
+       CAST(coalesce(sum(cur.net) FILTER (prev.net IS NULL), 0) AS DECIMAL(22,2)) AS joiners_net_usd,
+       CAST(coalesce(sum(prev.net) FILTER (cur.net IS NULL), 0) AS DECIMAL(22,2)) AS leavers_net_usd,
+       CAST(coalesce(sum(cur.net - prev.net), 0) AS DECIMAL(22,2)) AS stayers_change_usd
+FROM cur FULL JOIN prev ON cur.period_id = prev.period_id AND cur.employee_id = prev.employee_id
+     AND cur.country_code IS NOT DISTINCT FROM prev.country_code
+GROUP BY 1, 2"""

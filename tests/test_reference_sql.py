@@ -41,6 +41,7 @@ CASES = {
         jobs.failed_payment_rate_by_country_job, reports.FAILED_PAYMENT_RATE_BY_COUNTRY_SQL),
     "payroll_summary_filtered_read": (
         jobs.payroll_summary_filtered_read_job, jobs.PAYROLL_SUMMARY_FILTERED_READ_SQL),
+    "pay_period_variance": (jobs.pay_period_variance_job, reports.PAY_PERIOD_VARIANCE_SQL),
     "payroll_cube": (jobs.payroll_cube_job, marts.PAYROLL_CUBE_SQL),
     "employee_year_totals": (jobs.employee_year_totals_job, reports.EMPLOYEE_YEAR_TOTALS_SQL),
     "top_earners_by_country": (jobs.top_earners_by_country_job, reports.TOP_EARNERS_BY_COUNTRY_SQL),
