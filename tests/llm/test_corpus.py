@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 import re
 from collections import Counter
 
@@ -98,6 +99,29 @@ def test_repeated_lines_keep_other_columns(case):
         assert found[10, "z"] == "other"  # the short last line goes with the long one before it
 
 
+def test_repeated_lines_go_with_the_longest_run(spark):
+    # Made-up texts: runs of 3 and 7 short lines, one line over the limit, random mixes of very short lines.
+    menu = "Home\nNews\nShop\nHelp\nAbout\nLogin\nContacts"
+    part = "a line of twenty-five byte\nten bytes.\nUnd das achberach."
+    chance = random.Random(5)
+    mixes = ["\n".join(chance.choice(["", "}", "ab", "word", "ten bytes.", "x" * 31]) for _ in range(60)) for _ in range(30)]
+    rows = list(enumerate([f"{menu}\none", f"two\n{menu}", part, f"{part}\nend", "Home\nNews", *mixes, "\n" * 80, "\n" * 40]))
+    places: dict = {}
+    want = {}
+    for doc, text in rows:
+        own = [x + "\n" for x in text.split("\n")]
+        gone: set = set()
+        for i in range(len(own)):
+            for j in range(i + 1, len(own) + 1):
+                run = "".join(own[i:j])
+                if places.setdefault(run, (doc, i)) < (doc, i) and len(run) >= lines.MIN_BYTES:
+                    gone.update(range(i, j))
+        want[doc] = len(gone), "".join(x for i, x in enumerate(own) if i not in gone)[:-1]
+    assert want[1] == (7, "two") and want[3] == (3, "end") and want[4] == (0, "Home\nNews")
+    found = lines.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
+    assert {r.row.doc_id: (r.n_removed, r.text) for r in found.collect()} == want
+
+
 def test_near_duplicates(case):
     docs, rows = case
     found = Counter((r.doc_id, r.component_id, r.kept) for r in neardup.near_duplicates(docs).collect())
