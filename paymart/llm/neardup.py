@@ -1,9 +1,10 @@
 """Near-duplicate documents by circulant MinHash.
 
-One permutation scatters a document's shingles over a fixed range of slots; a
-second one, shifted by one place for each coordinate, ranks the slots. The
-smallest rank under each shift is one coordinate, so two permutations give the
-whole signature. Signatures are cut into bands, documents that agree on a band
+One permutation scatters a document's shingles over 2**64 places; a second one,
+shifted by one slot for each coordinate, ranks them. It ranks the slots that the
+places are divided into, and the places of one slot by their order, so texts with
+more shingles than slots still get distinct minima. The smallest rank under each
+shift is one coordinate, so two permutations give the whole signature. Signatures are cut into bands, documents that agree on a band
 are compared, and only links confirmed on the full shingle sets count.
 
 Documents with equal shingle sets are one node from the start. In each band
@@ -27,6 +28,7 @@ from paymart.session import checkpoint_dir
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
 SLOT_BITS = 20
+PLACE_BITS = np.uint64(64 - SLOT_BITS)  # of a place within its slot
 COMPARED_TOGETHER = 1000  # members of a bucket in one part; a task compares two parts
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 
@@ -54,12 +56,18 @@ class CirculantMinHash:
         random = np.random.default_rng(seed)
         ranks = random.permutation(1 << SLOT_BITS).astype(np.int32)
         self.scatter = np.uint64(int(random.integers(1, 1 << 62)) * 2 + 1)
+        self.ranked = np.argsort(ranks).astype(np.int32)
         self.shifted = np.lib.stride_tricks.sliding_window_view(np.concatenate([ranks, ranks[:size]]), size)
 
     def __call__(self, hashes: np.ndarray) -> np.ndarray:
-        slots = ((hashes * self.scatter) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+        places = np.sort(hashes * self.scatter)
+        slots = (places >> PLACE_BITS).astype(np.int64)
         parts = [self.shifted[slots[i : i + 8192]].min(axis=0) for i in range(0, len(slots), 8192)]
-        return np.minimum.reduce(parts)
+        ranks = np.minimum.reduce(parts)
+        best = (self.ranked[ranks] - np.arange(len(ranks))) % (1 << SLOT_BITS)
+        # The slot's first place follows its rank; the bits of the slot itself are shifted out.
+        within = (places[np.searchsorted(slots, best)] << np.uint64(SLOT_BITS)) >> np.uint64(SLOT_BITS)
+        return (ranks.astype(np.uint64) << PLACE_BITS) | within
 
 
 def _bands(percent: int) -> tuple[int, int]:
@@ -119,7 +127,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
                 one, two = set_digest(hashes) if len(hashes) else (0, 0)
                 keys = None
                 if len(hashes):
-                    mixed = ((minhash(hashes).reshape(bands, rows).astype(np.uint64) + np.uint64(1)) * salt).sum(axis=1)
+                    mixed = ((minhash(hashes).reshape(bands, rows) + np.uint64(1)) * salt).sum(axis=1)
                     keys = (mixed ^ (mixed >> np.uint64(31))).view(np.int64)
                 for name, value in (("n_shingles", len(hashes)), ("one", one), ("two", two), ("keys", keys)):
                     out[name].append(value)

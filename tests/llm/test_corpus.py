@@ -141,6 +141,13 @@ def test_fingerprints(case):
     assert Counter((r.doc_id, r.n_chars, r.edited_sha256) for r in found) == want
 
 
+def test_long_unrelated_texts_are_not_alike():
+    printer, chance = fingerprints.Fingerprinter(), random.Random(3)
+    one, two, both = ({chance.randbytes(6) for _ in range(400_000)} for _ in range(3))
+    assert fingerprints.likeness(printer.of(one), printer.of(two)) < 0.05
+    assert 0.35 < fingerprints.likeness(printer.of(one | both), printer.of(both)) < 0.65
+
+
 def test_classifiers_learn_from_other_rows(spark):
     # Made-up texts: calm sentences are good, shouting is bad.
     rows = [(i, (" ".join(f"the {w}ing of a {w}" for w in FILLER.split()[i % 90 : i % 90 + 30])) if i % 2 else f"BUY {i} NOW!! " * 20, i % 2) for i in range(400)]
