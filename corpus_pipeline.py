@@ -17,7 +17,7 @@ from paymart.llm.bpe import encode_texts, read_ranks
 from paymart.llm.compression import fit_quality, score_quality
 from paymart.llm.contamination import benchmark_hits, is_contaminated
 from paymart.llm.lines import remove_repeated_lines
-from paymart.llm.neardup import near_duplicates
+from paymart.llm.neardup import near_duplicates, text_hash
 from paymart.llm.texts import read_table
 from paymart.session import checkpoint_dir
 
@@ -35,9 +35,13 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest doc_id of each group of near copies, and one of repeated rows."""
-    copies = near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
+    """Keeps the document with the smallest doc_id of each group of near copies, and one of repeated rows.
+
+    Texts that share a doc_id are documents of their own: only those that are near copies go.
+    """
+    copies = near_duplicates(docs).where("not kept").select("doc_id", "text_hash").distinct().alias("copy")
+    same = (F.col("own.doc_id") == F.col("copy.doc_id")) & (text_hash("own.text") == F.col("copy.text_hash"))
+    return docs.alias("own").join(copies, same, "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -104,13 +104,19 @@ def _linked(percent: int) -> Column:
     return 100 * shared >= percent * (F.size("x.shingles") + F.size("y.shingles") - shared)
 
 
+def text_hash(text: str) -> Column:
+    """Tells texts with one doc_id apart."""
+    return F.xxhash64(F.col(text).cast("string"))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
-    """doc_id, n_shingles, component_id and kept for every document.
+    """doc_id, text_hash, n_shingles, component_id and kept for every document.
 
     Words are runs of bytes other than ASCII white space, with A-Z lower-cased.
     Documents whose shingle sets have a Jaccard similarity of at least
     ``percent`` are linked; component_id is the smallest doc_id reachable over
-    links, and only that document is ``kept``. Null, empty and wordless texts
+    links, and only that document is ``kept``. If several texts have that doc_id,
+    one of them is; doc_id and text_hash tell which. Null, empty and wordless texts
     have no shingles and are linked with nothing. Rows without a doc_id cannot
     name a component: theirs is null, and they are kept.
     """
@@ -135,12 +141,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
 
         return work
 
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
-    signed = annotate(texts, signatures, "n_shingles long, one long, two long, keys array<long>").select("row.doc_id", "out.*").checkpoint()
+    texts = docs.select(F.col("doc_id").cast("long"), "text", text_hash("text").alias("text_hash"))
+    signed = annotate(texts, signatures, "n_shingles long, one long, two long, keys array<long>").select("row.doc_id", "row.text_hash", "out.*").checkpoint()
     nodes = (
         signed.where("n_shingles > 0 and doc_id is not null")
         .groupBy("one", "two")
-        .agg(F.min("doc_id").alias("first"), F.first("keys").alias("keys"))
+        .agg(F.min(F.struct("doc_id", "text_hash")).alias("first"), F.first("keys").alias("keys"))
         .withColumn("node", F.monotonically_increasing_id())
         .checkpoint()
     )
@@ -166,7 +172,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
 
         return work
 
-    wanted = nodes.join(weight, "node", "left_semi").select("node", "one", "two", F.col("first").alias("doc_id"))
+    wanted = nodes.join(weight, "node", "left_semi").select("node", "one", "two", "first.doc_id")
     shingles = (
         annotate(texts.join(wanted, "doc_id"), sets, "one long, two long, shingles array<long>")
         .where("row.one = out.one and row.two = out.two")
@@ -198,15 +204,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
         labels = components(links.union(more))
 
     grouped = nodes.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-    smallest = grouped.groupBy("label").agg(F.min("first").alias("component_id"))
-    named = grouped.join(smallest, "label").select("one", "two", "component_id")
+    smallest = grouped.groupBy("label").agg(F.min("first").alias("best"))
+    named = grouped.join(smallest, "label").select("one", "two", "best")
     found = signed.drop("keys").join(named, ["one", "two"], "left")
-    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
-    return found.select(
-        "doc_id", "n_shingles", component.alias("component_id"), F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept")
-    )
+    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("best.doc_id", "doc_id"))
+    kept = F.col("doc_id").isNull() | F.col("best").isNull() | (F.struct("doc_id", "text_hash") == F.col("best"))
+    return found.select("doc_id", "text_hash", "n_shingles", component.alias("component_id"), kept.alias("kept"))
 
 
 def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate component of every document: three-word shingles, similarity of at least 0.85."""
-    return near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=3, percent=85)
+    return near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=3, percent=85).drop("text_hash")

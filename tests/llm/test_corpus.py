@@ -9,6 +9,7 @@ from collections import Counter
 import pytest
 import tiktoken
 
+import corpus_pipeline
 from paymart.llm import bpe, compression, contamination, fingerprints, lines, neardup, passages, suffixes, texts, warc
 
 FILLER = " ".join(f"w{i * 7919 % 1000}" for i in range(150))
@@ -129,6 +130,16 @@ def test_near_duplicates(case):
     assert found == Counter((i, same.get(i, i), i not in same) for i, _, _ in rows)
 
 
+def test_near_duplicates_with_one_id_are_told_apart(spark):
+    other = " ".join(reversed(FILLER.split()))
+    rows = [(1, FILLER), (2, FILLER + " end"), (2, "a text of its own"), (3, other), (3, other + " end"), (3, other.upper()), (4, other), (None, other), (5, None), (5, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = [tuple(r) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    third = [r for r in kept if r[0] == 3]
+    assert len(third) == 1 and third[0] in rows
+    assert Counter(r for r in kept if r[0] != 3) == Counter([rows[0], rows[2], *rows[7:]])
+
+
 def test_fingerprints(case):
     docs, rows = case
     found = fingerprints.fingerprint_edits(docs).collect()
