@@ -40,12 +40,14 @@ def annotate(
     start: Callable[[], Callable[[list[bytes]], dict[str, Iterable]]],
     schema: str,
     text: str = "text",
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """``row`` (all input columns) and ``out`` (fields of ``schema``) for every input row.
 
     ``start`` runs once in each task and returns the function that maps the
     UTF-8 texts of a slice to one list per output field. ``text`` names the
-    text column, or the path to it inside structs.
+    text column, or the path to it inside structs; ``slice_bytes`` bounds the
+    text that the function gets at once.
     """
     fields = StructType.fromDDL(schema)
     docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
@@ -58,7 +60,7 @@ def annotate(
         work = start()
         for batch in batches:
             column = pc.struct_field(pa.StructArray.from_arrays([batch.column(0)], ["row"]), path)
-            for part, texts in text_slices(batch, column):
+            for part, texts in text_slices(batch, column, slice_bytes):
                 made = work(texts)
                 out = pa.StructArray.from_arrays([pa.array(made[f.name], f.type) for f in kinds], fields=list(kinds))
                 yield pa.RecordBatch.from_arrays([part.column(0), out], ["row", "out"])
