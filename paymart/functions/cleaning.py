@@ -37,8 +37,9 @@ def int_half_up_sql(text: str) -> str:
 
 
 def bool_sql(text: str) -> str:
-    """SQL: true/false text in any letter case to boolean."""
-    return f"CAST({text} AS BOOLEAN)"
+    """SQL: true/false text (also t, yes, y, on, 1 and their opposites) in any letter case to boolean."""
+    switch = f"CASE lower(trim({text})) WHEN 'on' THEN 'true' WHEN 'off' THEN 'false' ELSE {text} END"
+    return f"CAST({switch} AS BOOLEAN)"
 
 
 def date_sql(text: str) -> str:

@@ -26,7 +26,7 @@ from paymart.operators import (
     staging,
     versions,
 )
-from paymart.plans import quarantine, refresh
+from paymart.plans import deliveries, quarantine, refresh
 from paymart.plans.models import Staged, stage_landed, store_enriched
 from paymart.schemas import COUNTRY_CODES, PAYMENT_STATUSES
 from paymart.sources import csvio, jdbc, landing, loads
@@ -440,3 +440,13 @@ HAVING count(*) >= 0.01 * (SELECT count(*) FROM p)"""
 
 PAYROLL_SUMMARY_FILTERED_READ_SQL = f"""SELECT * FROM ({marts.PAYROLL_SUMMARY_SQL})
 WHERE period_year = 2025 AND country_code = 'DE'"""
+
+
+# --- deliveries ------------------------------------------------------------
+
+def load_landed_deliveries_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payment rows of every complete delivery among the landed files, loaded into new raw tables."""
+    database = f"landing_{uuid.uuid4().hex[:8]}"
+    deliveries.load_deliveries(spark, read_landed(spark, data_dir, "landed_files"), database=database)
+    loaded = spark.table(f"{database}.{deliveries.delivered_table('transactions')}")
+    return loaded.drop("_loaded_at")

@@ -21,7 +21,6 @@ it gives the same table.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
@@ -35,10 +34,13 @@ from paymart.plans.models import Staged
 from paymart.schemas import ENRICHED_COLUMNS, STG_TRANSACTION_COLUMNS
 from paymart.sources.catalog import (
     DEFAULT_DATABASE,
+    current_version,
     ensure_database,
+    new_version_name,
     new_version_path,
     publish_table,
     qualified,
+    switch_version,
 )
 from paymart.session import checkpoint_dir
 
@@ -58,19 +60,11 @@ def _version_month() -> F.Column:
     return F.coalesce(F.date_format("_loaded_at", "yyyy-MM"), F.lit("unknown"))
 
 
-def _current_version(spark: SparkSession, full: str, which: str = "current_version") -> str | None:
-    """The stored table that the current-payments view reads, if there is one."""
-    if not spark.catalog.tableExists(full):
-        return None
-    properties = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {full}").collect()}
-    return properties.get(which)
-
-
 def current_month_folders(
     spark: SparkSession, table: str = "current_transactions", database: str = DEFAULT_DATABASE
 ) -> dict[str, str]:
     """The folder holding each load month of the current-payments table."""
-    version = _current_version(spark, qualified(table, database))
+    version = current_version(spark, qualified(table, database))
     if version is None:
         return {}
     months = [r[0].split("=", 1)[1] for r in spark.sql(f"SHOW PARTITIONS {version}").collect()]
@@ -82,20 +76,6 @@ def current_month_folders(
     }
 
 
-def _switch_current(spark: SparkSession, full: str, version: str) -> None:
-    """Let the view read ``version``: one catalog change, so readers see all of it or none."""
-    previous = _current_version(spark, full)
-    outdated = _current_version(spark, full, "previous_version")
-    columns = ", ".join(f"`{c}`" for c in STG_TRANSACTION_COLUMNS)
-    spark.sql(
-        f"CREATE OR REPLACE VIEW {full} TBLPROPERTIES ('current_version' = '{version}', "
-        f"'previous_version' = '{previous or version}') AS SELECT {columns} FROM {version}"
-    )
-    # Readers that began on the previous version can finish; the one before it loses its entry.
-    if outdated not in (None, previous):
-        spark.sql(f"DROP TABLE IF EXISTS {outdated}")
-
-
 def reset_current_table(
     spark: SparkSession, table: str = "current_transactions", database: str = DEFAULT_DATABASE
 ) -> None:
@@ -117,7 +97,7 @@ def current_transactions_months(
     spark: SparkSession, table: str = "current_transactions", database: str = DEFAULT_DATABASE
 ) -> DataFrame:
     """Rows and distinct payments in each load month of the current-payments table."""
-    version = spark.table(_current_version(spark, qualified(table, database)))
+    version = spark.table(current_version(spark, qualified(table, database)))
     month = F.to_date(F.concat(F.nullif(F.col(VERSION_MONTH), F.lit("unknown")), F.lit("-01")))
     return version.groupBy(month.alias("load_month")).agg(
         F.count(F.lit(1)).alias("row_count"),
@@ -146,7 +126,7 @@ def upsert_transactions(
     ensure_database(spark, database)
     full = qualified(table, database)
     batch = batch.select(*STG_TRANSACTION_COLUMNS)
-    version = _current_version(spark, full)
+    version = current_version(spark, full)
     # Months are few (one per calendar month of loads), so they are listed on the driver.
     months = {r[0] for r in batch.select(_version_month()).distinct().collect()}
     if version is not None:
@@ -171,7 +151,7 @@ def upsert_transactions(
         merged.write.mode("errorifexists").partitionBy(VERSION_MONTH).parquet(path)
         written = spark.read.parquet(path).select(F.col(VERSION_MONTH).cast("string")).distinct()
         folders |= {r[0]: f"{path}/{VERSION_MONTH}={r[0]}" for r in written.collect()}
-    incoming = f"{full}__{uuid.uuid4().hex[:8]}"
+    incoming = new_version_name(full)
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in batch.schema.fields)
     spark.sql(
         f"CREATE TABLE {incoming} ({columns}, `{VERSION_MONTH}` string) USING parquet "
@@ -183,7 +163,7 @@ def upsert_transactions(
             for m, f in sorted(folders.items())
         )
         spark.sql(f"ALTER TABLE {incoming} ADD {partitions}")
-    _switch_current(spark, full, incoming)
+    switch_version(spark, full, incoming, list(STG_TRANSACTION_COLUMNS))
     return current_transactions(spark, table, database)
 
 

@@ -114,6 +114,16 @@ RAW_SCHEMAS = {
     "transactions": RAW_TRANSACTIONS,
 }
 
+# Columns that a newly declared staging table doesn't type as text. A load
+# replaces the declared columns by the delivered ones.
+DECLARED_TYPES = {
+    T.DateType(): ("hire_date", "period_start", "period_end", "pay_date"),
+    MONEY: ("salary_usd", "gross_pay_usd", "deductions_usd", "net_pay_usd"),
+    T.BooleanType(): ("is_active",),
+    T.IntegerType(): ("period_year", "period_month"),
+    T.TimestampNTZType(): ("created_at", "processed_at", "_loaded_at"),
+}
+
 STG_TRANSACTION_COLUMNS = (
     "transaction_id",
     "employee_id",

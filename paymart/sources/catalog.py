@@ -1,20 +1,22 @@
 """Publish models to the session catalog as views and stored tables.
 
-A stored table is replaced by writing the new rows to a fresh version
-folder and then pointing the catalog entry at it. The previous folder is
-never touched by the write, so a failed or interrupted write leaves the
-old contents readable, and a reader sees either the old or the new
-complete version. Only when the schema changes is the entry re-created.
+Each version of a stored table is a folder and a catalog entry of its own, and
+the table's name is a view of the newest version. Replacing a table writes a
+new version and then alters the view: one catalog change that switches rows,
+columns and partitioning together. A write or replacement that stops at any
+point leaves the old version readable under the name.
 """
 
 from __future__ import annotations
 
+import re
 import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_DATABASE = "payroll"
+BATCH = "_batch"  # partition column of tables that grow by batches
 
 
 def ensure_database(spark: SparkSession, database: str = DEFAULT_DATABASE) -> None:
@@ -78,32 +80,73 @@ def point_table_at(
     return spark.table(full)
 
 
-def _same_columns(a, b) -> bool:
-    """Same column names and types; nullability is not kept by Parquet tables."""
-    return [(f.name, f.dataType) for f in a.fields] == [(f.name, f.dataType) for f in b.fields]
+def append_batch(df: DataFrame, name: str, database: str = DEFAULT_DATABASE) -> DataFrame:
+    """Add the rows of ``df`` to table ``name``, creating it if absent; returns the table.
+
+    A batch is a folder of its own. One catalog change adds it to the table, so
+    readers see all of its rows or none, also after a stop.
+    """
+    spark = df.sparkSession
+    ensure_database(spark, database)
+    full, path = qualified(name, database), new_version_path(spark, name, database)
+    df.write.mode("errorifexists").parquet(path)
+    if current_version(spark, full) is None:
+        version = new_version_name(full)
+        spark.sql(
+            f"CREATE TABLE {version} ({df.schema.toDDL()}, {BATCH} string) USING parquet "
+            f"PARTITIONED BY ({BATCH}) LOCATION '{new_version_path(spark, name, database)}'"
+        )
+        switch_version(spark, full, version, df.columns)
+    batch = path.rsplit("/", 1)[1]
+    spark.sql(f"ALTER TABLE {current_version(spark, full)} ADD PARTITION ({BATCH} = '{batch}') LOCATION '{path}'")
+    return spark.table(full)
 
 
 def _point_table_at(spark, full, path, schema, partition_by) -> None:
     # Declared columns spare Spark a schema inference pass over the new folder,
     # and let a result without rows be stored.
-    parts = f"({schema.toDDL()})"
+    version = new_version_name(full)
     layout = f"PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
-    if spark.catalog.tableExists(full):
-        if _same_columns(spark.table(full).schema, schema) and not partition_by:
-            spark.sql(f"ALTER TABLE {full} SET LOCATION '{path}'")
-            spark.sql(f"REFRESH TABLE {full}")
-            return
-        side = f"{full}__incoming_{uuid.uuid4().hex[:8]}"
-        spark.sql(f"CREATE TABLE {side} {parts} USING parquet {layout} LOCATION '{path}'")
-        if partition_by:
-            spark.sql(f"ALTER TABLE {side} RECOVER PARTITIONS")
-        spark.sql(f"DROP TABLE {full}")
-        spark.sql(f"ALTER TABLE {side} RENAME TO {full}")
+    spark.sql(f"CREATE TABLE {version} ({schema.toDDL()}) USING parquet {layout} LOCATION '{path}'")
+    if partition_by:
+        spark.sql(f"ALTER TABLE {version} RECOVER PARTITIONS")
+    switch_version(spark, full, version, schema.fieldNames())
+
+
+def new_version_name(full: str) -> str:
+    """Catalog name of a new version of the table ``full``; later versions sort last."""
+    return f"{full}__v{time.time_ns()}_{uuid.uuid4().hex[:8]}"
+
+
+def current_version(spark: SparkSession, full: str) -> str | None:
+    """Catalog name of the version that readers of ``full`` see now."""
+    if not spark.catalog.tableExists(full):
+        return None
+    text = spark.sql(f"DESCRIBE TABLE EXTENDED {full}").where("col_name = 'View Text'").first()
+    found = text and re.search(r"FROM (\S+__v\d+_\w+)$", text["data_type"])
+    return found[1] if found else None
+
+
+def switch_version(spark: SparkSession, full: str, version: str, columns: list[str]) -> None:
+    """Let readers of ``full`` see ``version``: one catalog change, so they find the old or the new one.
+
+    The version before stays in the catalog for readers that began on it; older
+    entries go, while all files stay.
+    """
+    previous = current_version(spark, full)
+    query = f"SELECT {', '.join(f'`{c}`' for c in columns)} FROM {version}"
+    if previous:
+        spark.sql(f"ALTER VIEW {full} AS {query}")
     else:
-        spark.sql(f"CREATE TABLE {full} {parts} USING parquet {layout} LOCATION '{path}'")
-        if partition_by:
-            spark.sql(f"ALTER TABLE {full} RECOVER PARTITIONS")
-    spark.sql(f"REFRESH TABLE {full}")
+        if spark.catalog.tableExists(full):  # a plain table from elsewhere becomes the first version
+            spark.sql(f"ALTER TABLE {full} RENAME TO {new_version_name(full)}")
+        spark.sql(f"CREATE VIEW {full} AS {query}")
+        return
+    database, name = full.split(".")
+    for row in spark.sql(f"SHOW TABLES IN {database} LIKE '{name}__v*'").collect():
+        entry = f"{database}.{row['tableName']}"
+        if re.fullmatch(re.escape(full.lower()) + r"__v\d+_\w{8}", entry.lower()) and entry.lower() < previous.lower():
+            spark.sql(f"DROP TABLE IF EXISTS {entry}")
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:

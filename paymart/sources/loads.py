@@ -6,10 +6,11 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from paymart.functions import null_missing_tokens
-from paymart.schemas import RAW_SCHEMAS
-from paymart.sources.catalog import ensure_database, publish_table, table_exists
+from paymart.schemas import DECLARED_TYPES, RAW_SCHEMAS
+from paymart.sources.catalog import ensure_database, publish_table, qualified, table_exists
 
 RAW_DATABASE = "staging"
 
@@ -40,12 +41,30 @@ def full_refresh_load(
     return publish_table(df, table, database).count()
 
 
+def declared_schema(name: str) -> T.StructType:
+    """Typed columns of a raw table that nothing has been loaded into yet."""
+    types = {column: kind for kind, columns in DECLARED_TYPES.items() for column in columns}
+    names = RAW_SCHEMAS[name].fieldNames()
+    return T.StructType([T.StructField(c, types.get(c, T.StringType())) for c in names])
+
+
 def declare_staging(spark: SparkSession, database: str = RAW_DATABASE) -> None:
-    """Create the raw namespace and its three text tables if absent."""
+    """Create the raw namespace and its three empty tables where absent; existing ones stay as they are."""
     ensure_database(spark, database)
-    for name, schema in RAW_SCHEMAS.items():
+    for name in RAW_SCHEMAS:
         if not table_exists(spark, name, database):
-            publish_table(spark.createDataFrame([], schema), name, database)
+            publish_table(spark.createDataFrame([], declared_schema(name)), name, database)
+
+
+def describe_staging(spark: SparkSession, database: str = RAW_DATABASE) -> DataFrame:
+    """One row per column of the raw tables: table_name, column_name, data_type, table_rows."""
+    rows = []
+    for name in RAW_SCHEMAS:
+        table = spark.table(qualified(name, database))
+        count = table.count()
+        rows += [(name, f.name, f.dataType.simpleString(), count) for f in table.schema.fields]
+    schema = "table_name string, column_name string, data_type string, table_rows bigint"
+    return spark.createDataFrame(rows, schema)
 
 
 def load_staging(

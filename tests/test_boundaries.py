@@ -253,3 +253,11 @@ def test_refresh_from_landing_reads_part_file_folders(spark):
     got = {(r.model, r.column_name, r.rule): r.failures for r in report.collect()}
     assert [got[(m, c, r)] for m, c, r, _ in RULES] == [0, 0, 1, 1, 0, 1, 1, 1, 0, 1, 1, 1, 1]
     assert spark.table("parts_models.int_payroll_enriched").count() == 8
+
+
+def test_switch_words_are_booleans(spark):
+    from paymart.functions import to_bool
+
+    words = ["on", "OFF", " On ", "true", "False", "t", "no", "1", None]
+    found = spark.createDataFrame([(w,) for w in words], "w string").select(to_bool("w")).collect()
+    assert [r[0] for r in found] == [True, False, True, True, False, True, False, True, None]

@@ -140,7 +140,7 @@ def test_stopped_merge_leaves_the_table_whole(spark, monkeypatch):
     first, rest = txn.where(F.col("_loaded_at") < cut), txn.where(F.col("_loaded_at") >= cut)
     incremental.upsert_transactions(spark, first, "stopped", "inc_test")
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(incremental, "_switch_current", _stop)
+        patch.setattr(incremental, "switch_version", _stop)
         incremental.upsert_transactions(spark, rest, "stopped", "inc_test")
     now = incremental.current_transactions(spark, "stopped", "inc_test")
     assert_same_rows(now, latest_transaction_versions(first))

@@ -141,7 +141,7 @@ def test_declared_tables_survive_a_new_catalog_and_changed_columns(spark):
 
     declare_staging(spark, "used_wh")
     for name in RAW_SCHEMAS:  # what a later session with an empty catalog finds
-        spark.sql(f"DROP TABLE used_wh.{name}")
+        spark.sql(f"DROP VIEW used_wh.{name}")
     declare_staging(spark, "used_wh")
     changed = spark.createDataFrame([("a", 1), ("b", 2)], "other string, more int")
     assert full_refresh_load(changed, "employees", "used_wh") == 2
