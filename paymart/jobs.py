@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 
 from paymart.operators import (
     approx,
+    asof,
     clusters,
     enrich,
     marts,
     payrules,
+    profile,
     quality,
     reports,
     risk,
@@ -28,7 +30,7 @@ from paymart.operators import (
 )
 from paymart.plans import deliveries, quarantine, refresh
 from paymart.plans.models import Staged, stage_landed, store_enriched
-from paymart.schemas import COUNTRY_CODES, PAYMENT_STATUSES
+from paymart.schemas import COUNTRY_CODES, PAYMENT_STATUSES, RAW_SCHEMAS
 from paymart.sources import csvio, jdbc, landing, loads
 from paymart.sources.catalog import publish_table
 from paymart.sources.landed import read_landed
@@ -73,6 +75,11 @@ def int_payroll_enriched_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_enriched(stage_landed(spark, data_dir))
 
 
+def enrich_point_in_time_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    staged = stage_landed(spark, data_dir)
+    return asof.enrich_point_in_time(staged.transactions, staged.employees)
+
+
 def successful_payments_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich.successful_payments(stage_landed(spark, data_dir).enriched())
 
@@ -450,3 +457,8 @@ def load_landed_deliveries_job(spark: SparkSession, data_dir: str) -> DataFrame:
     deliveries.load_deliveries(spark, read_landed(spark, data_dir, "landed_files"), database=database)
     loaded = spark.table(f"{database}.{deliveries.delivered_table('transactions')}")
     return loaded.drop("_loaded_at")
+
+
+def profile_landed_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    names = [f"raw_{name}" for name in RAW_SCHEMAS]
+    return profile.profile_landed_tables({n: read_landed(spark, data_dir, n) for n in names})
