@@ -28,7 +28,7 @@ from paymart.operators import (
     staging,
     versions,
 )
-from paymart.plans import deliveries, quarantine, refresh
+from paymart.plans import bucketed, deliveries, quarantine, refresh
 from paymart.plans.models import Staged, stage_landed, store_enriched
 from paymart.schemas import COUNTRY_CODES, PAYMENT_STATUSES, RAW_SCHEMAS
 from paymart.sources import csvio, jdbc, landing, loads
@@ -462,3 +462,11 @@ def load_landed_deliveries_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_landed_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
     names = [f"raw_{name}" for name in RAW_SCHEMAS]
     return profile.profile_landed_tables({n: read_landed(spark, data_dir, n) for n in names})
+
+
+# --- replay of the load history ----------------------------------------------
+
+def quarterly_enrich_replay_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The enriched fact after each quarter of the load history was applied as a batch, to a new table."""
+    table = f"replayed_enriched_{uuid.uuid4().hex[:8]}"
+    return bucketed.replay_history(spark, stage_landed(spark, data_dir), table, "quarter")
