@@ -8,23 +8,23 @@ since a long text would otherwise become its own dictionary.
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
+import regex
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paymart.llm.texts import annotate, read_table
 
-DICTIONARY_TEXTS = 450  # texts of each class that fill its dictionary, cut to DICTIONARY_CHARS
-DICTIONARY_CHARS = 600
-CALIBRATION_TEXTS = 1500  # further texts of each class that calibrate the quality score
+DICTIONARY_TEXTS = 450  # rows of each class whose texts fill its dictionary
+DICTIONARY_CHARS = 600  # taken from each of them, in pieces from all parts of the text
+CALIBRATION_TEXTS = 1500  # further rows of each class that calibrate the quality score
 CALIBRATION_CHARS = 3000
+PIECE_CHARS = 150
 CHUNK_BYTES = 1000
 LEVEL = 3
 NARROW_MARGIN = 0.01  # of the text's size
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 
 
 class ClassSizes:
@@ -47,8 +47,18 @@ def in_held_out_fold(key: Column) -> Column:
     return F.crc32(F.coalesce(key.cast("string"), F.lit("")).cast("binary")) % 3 == 1
 
 
+def spread(text: str, chars: int) -> str:
+    """Pieces of ``text`` from its beginning to its end, evenly spaced, ``chars`` code points in all; or all of it."""
+    if len(text) <= chars:
+        return text
+    pieces = chars // PIECE_CHARS
+    return "\n".join(text[at : at + PIECE_CHARS] for at in (i * (len(text) - PIECE_CHARS) // (pieces - 1) for i in range(pieces)))
+
+
 def sampled_texts(docs: DataFrame, labels: DataFrame, texts: int, chars: int) -> tuple[dict[str, int], dict[str, list[bytes]]]:
-    """Rows of each label, and about ``texts`` texts of each (cut to ``chars``) in an order set by a hash.
+    """Rows of each label, and about ``texts`` texts of each in an order set by a hash.
+
+    Of texts longer than ``chars``, evenly spaced pieces are taken, as :func:`spread` does.
 
     ``labels`` holds doc_id and label. Only chosen ids are broadcast and only
     their texts reach the driver, so both stay bounded at any table size.
@@ -60,7 +70,10 @@ def sampled_texts(docs: DataFrame, labels: DataFrame, texts: int, chars: int) ->
     order = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) / float(1 << 40)
     shares = F.create_map(*[F.lit(x) for label, n in counts.items() for x in (label, min(1.0, texts / n))])
     chosen = known.withColumn("order", order).where(F.col("order") < F.element_at(shares, F.col("label"))).distinct()
-    rows = docs.join(F.broadcast(chosen), "doc_id").where(F.length("text") > 0).select("label", "order", F.substring("text", 1, chars).alias("text"))
+    pieces, size = chars // PIECE_CHARS, F.length("text")
+    spaced = F.transform(F.sequence(F.lit(0), F.lit(pieces - 1)), lambda i: F.substring("text", F.floor(i * (size - PIECE_CHARS) / (pieces - 1)).cast("int") + 1, F.lit(PIECE_CHARS)))
+    part = F.when(size <= chars, F.col("text")).otherwise(F.array_join(spaced, "\n"))
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").where(size > 0).select("label", "order", part.alias("text"))
     found: dict[str, list[bytes]] = {label: [] for label in sorted(counts)}
     for r in sorted(rows.collect()):
         found[r.label].append(r.text.encode())
@@ -86,17 +99,17 @@ def _evidence(sizes: list[float], length: int) -> list[float]:
 class QualityModel:
     """Dictionaries of bad (0) and good (1) texts and the calibration of their size difference."""
 
-    def __init__(self, counts: dict[str, int], texts: dict[str, list[bytes]]):
+    def __init__(self, counts: dict[str, int], texts: dict[str, list[bytes]], dictionary_texts: int = DICTIONARY_TEXTS):
         self.dictionaries, rows, y, weight = {}, [], [], []
         for label in ("0", "1"):
             own = texts.get(label, [])
-            part = min(DICTIONARY_TEXTS, (len(own) + 1) // 2)
-            cut = [t.decode()[:DICTIONARY_CHARS].encode() for t in own[:part]]
+            part = min(dictionary_texts, (len(own) + 1) // 2)
+            cut = [spread(t.decode(), DICTIONARY_CHARS).encode() for t in own[:part]]
             self.dictionaries[label] = b"\n".join(cut) or b"no text"
         sizes = ClassSizes(self.dictionaries)
         for label in ("0", "1"):
             own = texts.get(label, [])
-            rest = own[min(DICTIONARY_TEXTS, (len(own) + 1) // 2) :]
+            rest = own[min(dictionary_texts, (len(own) + 1) // 2) :]
             rows += [_evidence(sizes(t), len(t)) for t in rest]
             y += [int(label)] * len(rest)
             weight += [counts.get(label, 0) / max(1, len(rest))] * len(rest)
@@ -104,10 +117,14 @@ class QualityModel:
         self.beta = _logistic(np.array(rows).reshape(-1, 4), np.array(y), scale)
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
-    """Learn from labelled documents outside the held-out fold; ``labels`` holds doc_id and quality (0 or 1)."""
+def fit_quality(docs: DataFrame, labels: DataFrame, dictionary_texts: int = DICTIONARY_TEXTS, calibration_texts: int = CALIBRATION_TEXTS) -> QualityModel:
+    """Learn from labelled documents outside the held-out fold; ``labels`` holds doc_id and quality (0 or 1).
+
+    ``dictionary_texts`` and ``calibration_texts`` bound the rows of each class that
+    are learned from, whatever the size of the table. Null and empty texts teach nothing.
+    """
     keys = labels.where(~in_held_out_fold(F.col("doc_id"))).select("doc_id", F.col("quality").cast("string").alias("label"))
-    return QualityModel(*sampled_texts(docs, keys, DICTIONARY_TEXTS + CALIBRATION_TEXTS, CALIBRATION_CHARS))
+    return QualityModel(*sampled_texts(docs, keys, dictionary_texts + calibration_texts, CALIBRATION_CHARS), dictionary_texts)
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -125,10 +142,13 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     return annotate(docs, start, "score double")
 
 
-def fit_languages(docs: DataFrame) -> dict[str, bytes]:
-    """A dictionary of lower-cased texts for each language labelled outside the held-out fold."""
+def fit_languages(docs: DataFrame, dictionary_texts: int = DICTIONARY_TEXTS) -> dict[str, bytes]:
+    """A dictionary of lower-cased texts for each language labelled outside the held-out fold.
+
+    ``dictionary_texts`` bounds the rows of each language that are learned from.
+    """
     keys = docs.where(~in_held_out_fold(F.col("doc_id"))).select("doc_id", F.col("lang").alias("label"))
-    _, texts = sampled_texts(docs.select("doc_id", "text"), keys, DICTIONARY_TEXTS, DICTIONARY_CHARS)
+    _, texts = sampled_texts(docs, keys, dictionary_texts, DICTIONARY_CHARS)
     return {lang: b"\n".join(t.decode().lower().encode() for t in own) or b"no text" for lang, own in texts.items()}
 
 
