@@ -23,7 +23,10 @@ from paymart.session import checkpoint_dir
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that the quality model finds more likely bad than good."""
+    """Drops documents that the quality model finds more likely bad than good.
+
+    Null and empty texts get the score of no evidence, which depends on the labels.
+    """
     model = fit_quality(docs, read_table(spark, sf_dir, "labels"))
     return score_quality(docs, model).where("out.score >= 0.5").select("row.*")
 
@@ -45,13 +48,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents of which benchmark passages make up a twentieth or more."""
+    """Drops documents of which benchmark passages make up a twentieth or more. Null and empty texts stay."""
     found = benchmark_hits(docs, read_table(spark, sf_dir, "benchmark"))
     return found.where(~is_contaminated(F.col("out"))).select("row.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document, and whether they decode to its text again."""
+    """Token ids of every document, and whether they decode to its text again. Null and empty texts have none."""
     ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     return encode_texts(docs.select("doc_id", "text"), ranks).select("row.doc_id", F.size("out.ids").cast("long").alias("n_tokens"), "out.*")
 
