@@ -182,7 +182,8 @@ def join_fanout_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_marts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    enriched = stage_landed(spark, data_dir).enriched()
+    """Both marts read the fact that is stored once."""
+    enriched = store_enriched(stage_landed(spark, data_dir))
     return quality.reconcile_marts(marts.payroll_summary(enriched), marts.country_totals(enriched))
 
 

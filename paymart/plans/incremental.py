@@ -23,7 +23,6 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +35,7 @@ from paymart.sources.catalog import (
     DEFAULT_DATABASE,
     current_version,
     ensure_database,
+    folder_exists,
     new_version_name,
     new_version_path,
     publish_table,
@@ -176,11 +176,9 @@ def _watermark_path(spark: SparkSession, name: str) -> str:
 def read_watermark(spark: SparkSession, name: str, initial: str) -> dt.datetime | str:
     """The greatest load stamp already processed, or ``initial`` on a first run."""
     path = _watermark_path(spark, name)
-    try:
-        log = spark.read.parquet(path)
-    except AnalysisException:  # no watermark stored yet
+    if not folder_exists(spark, path):
         return initial
-    value = log.agg(F.max("watermark")).first()[0]
+    value = spark.read.parquet(path).agg(F.max("watermark")).first()[0]
     return initial if value is None else value
 
 

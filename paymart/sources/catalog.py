@@ -44,10 +44,19 @@ def new_version_path(spark: SparkSession, name: str, database: str = DEFAULT_DAT
     return f"{_version_root(spark, name, database)}/v{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def _location(spark: SparkSession, path: str):
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return location, location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    location, files = _location(spark, path)
+    return files.exists(location)
+
+
 def list_folders(spark: SparkSession, path: str) -> list[str]:
     """Names of the partition folders (``column=value``) right below ``path``."""
-    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    files = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    location, files = _location(spark, path)
     names = [status.getPath().getName() for status in files.listStatus(location)]
     return sorted(name for name in names if "=" in name)
 

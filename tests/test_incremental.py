@@ -3,6 +3,8 @@
 import datetime as dt
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from paymart.operators.marts import payroll_summary
@@ -174,3 +176,12 @@ def test_summary_is_whole_after_a_stop_behind_the_fact(spark, monkeypatch):
         incremental.apply_enrich_batch(spark, after, day1, day2, *names)
     incremental.apply_enrich_batch(spark, after, day1, day2, *names)
     assert_same_rows(spark.table("inc_test.stop_summary"), payroll_summary(after.enriched()))
+
+
+def test_an_unreadable_watermark_is_no_first_run(spark):
+    from paymart.session import checkpoint_dir
+
+    assert incremental.read_watermark(spark, "never_stored", "start") == "start"
+    spark.createDataFrame([("x",)], "value string").write.text(f"{checkpoint_dir(spark)}/paymart/watermarks/damaged")
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        incremental.read_watermark(spark, "damaged", "start")
