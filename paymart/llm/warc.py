@@ -28,6 +28,8 @@ CHUNK_BYTES = 4 << 10
 ARCHIVE_BYTES = 64 << 20
 GZIP_LEVEL = 6
 _HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked\r\n\r\n"
+_DATE = "2024-01-01T00:00:00Z"
+_SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
 def chunked(payload: bytes) -> bytes:
@@ -53,16 +55,21 @@ def record(fields: dict[str, object], block: bytes) -> bytes:
     return b"\r\n".join([*lines, b"Content-Length: %d" % len(block), b"", block, b"", b""])
 
 
-def page_records(page: int | None, url: str | None, payload: bytes, digest: str, original: int | None) -> Iterator[bytes]:
-    """The records of one page: a revisit of ``original``, or a response in one or more segments."""
+def page_records(page: int | None, url: str | None, payload: bytes, digest: str, original: int | None, original_url: str | None) -> Iterator[bytes]:
+    """The records of one page: a revisit of ``original``, or a response in one or more segments.
+
+    A revisit names the original's address and date, as the profile for equal
+    payloads asks; the page numbers are fields of this library.
+    """
     name = f"<urn:uuid:{uuid.uuid4()}>"
-    common = {"WARC-Target-URI": url, "WARC-Date": "2024-01-01T00:00:00Z", "WARC-Page-ID": page}
+    common = {"WARC-Target-URI": url, "WARC-Date": _DATE, "WARC-Page-ID": page}
     if original is not None:
-        yield record({"WARC-Type": "revisit", "WARC-Record-ID": name, **common, "WARC-Payload-Digest": f"sha1:{digest}", "WARC-Refers-To-Page": original}, b"")
+        refers = {"WARC-Profile": _SAME_PAYLOAD, "WARC-Refers-To-Target-URI": original_url, "WARC-Refers-To-Date": _DATE, "WARC-Refers-To-Page": original}
+        yield record({"WARC-Type": "revisit", "WARC-Record-ID": name, **common, "WARC-Payload-Digest": f"sha1:{digest}", **refers}, b"")
         return
     block = _HTTP + chunked(payload)
     parts = [block[i : i + SEGMENT_BYTES] for i in range(0, len(block), SEGMENT_BYTES)]
-    first = {"WARC-Type": "response", "WARC-Record-ID": name, **common, "WARC-Payload-Digest": f"sha1:{digest}"}
+    first = {"WARC-Type": "response", "WARC-Record-ID": name, **common, "WARC-Payload-Digest": f"sha1:{digest}", "Content-Type": "application/http;msgtype=response"}
     yield record(first | ({"WARC-Segment-Number": 1} if len(parts) > 1 else {}), parts[0])
     for number, part in enumerate(parts[1:], 2):
         total = len(block) if number == len(parts) else None
@@ -81,7 +88,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     """
     payload = F.encode(F.coalesce("html", F.lit("")), "utf-8")
     pages = pages.select(F.col("page_id").cast("long"), "url", payload.alias("payload")).withColumn("digest", F.sha1("payload"))
-    large = pages.where(F.length("payload") >= REVISIT_BYTES).groupBy("digest").agg(F.max("page_id").alias("original"))
+    large = pages.where(F.length("payload") >= REVISIT_BYTES).groupBy("digest").agg(F.max("page_id").alias("original"), F.max_by("url", "page_id").alias("original_url"))
     pages = pages.join(large, "digest", "left").withColumn("original", F.when(F.col("page_id") < F.col("original"), F.col("original")))
 
     def write(batches):
@@ -103,7 +110,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
             out.close()
             yield pa.RecordBatch.from_pydict({"path": [path]})
 
-    return pages.select("page_id", "url", "payload", "digest", "original").mapInArrow(write, "path string").checkpoint()
+    return pages.select("page_id", "url", "payload", "digest", "original", "original_url").mapInArrow(write, "path string").checkpoint()
 
 
 def read_records(stream) -> Iterator[tuple[dict[str, str], bytes]]:
