@@ -19,16 +19,18 @@ from paymart.operators import (
     asof,
     clusters,
     enrich,
+    headcounts,
     marts,
     payrules,
     profile,
     quality,
     reports,
     risk,
+    settling,
     staging,
     versions,
 )
-from paymart.plans import bucketed, deliveries, quarantine, refresh
+from paymart.plans import bucketed, deliveries, quarantine, refresh, rule_history
 from paymart.plans.models import Staged, stage_landed, store_enriched
 from paymart.schemas import COUNTRY_CODES, PAYMENT_STATUSES, RAW_SCHEMAS
 from paymart.sources import csvio, jdbc, landing, loads
@@ -471,3 +473,22 @@ def quarterly_enrich_replay_job(spark: SparkSession, data_dir: str) -> DataFrame
     """The enriched fact after each quarter of the load history was applied as a batch, to a new table."""
     table = f"replayed_enriched_{uuid.uuid4().hex[:8]}"
     return bucketed.replay_history(spark, stage_landed(spark, data_dir), table, "quarter")
+
+
+def quality_report_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failures of the quality rules after each month's load, counted batch by batch into a new table."""
+    employees, payments = (read_landed(spark, data_dir, name) for name in ("raw_employees", "raw_transactions"))
+    return rule_history.replay_rules(employees, payments, f"rule_counts_{uuid.uuid4().hex[:8]}")
+
+
+# --- figures over time -------------------------------------------------------
+
+def trailing_year_headcount_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Head counts by month, year to date and trailing year, from the stored monthly summary alone."""
+    sketches = headcounts.payee_sketches(stage_landed(spark, data_dir).payee_totals())
+    return headcounts.trailing_headcounts(publish_table(sketches, "monthly_payees"))
+
+
+def period_completeness_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    staged = stage_landed(spark, data_dir)
+    return settling.period_completeness(staged.transactions, staged.periods)

@@ -122,7 +122,7 @@ def apply_batch(
     return spark.table(full)
 
 
-def _by_span(spark: SparkSession, rows: DataFrame, unit: str, path: str) -> DataFrame:
+def store_by_span(spark: SparkSession, rows: DataFrame, unit: str, path: str) -> DataFrame:
     """``rows`` stored in a folder for each span (``_span``, its first day) in which they were loaded."""
     first_day = F.to_date(F.date_trunc(unit, F.col("_loaded_at").cast("timestamp")))
     dated = rows.withColumn("_span", first_day)
@@ -145,7 +145,7 @@ def replay_history(
     """
     path = new_version_path(spark, f"{table}_history", database)
     relations = {"employees": staged.employees, "periods": staged.periods, "transactions": staged.transactions}
-    history = {name: _by_span(spark, rows, unit, f"{path}/{name}") for name, rows in relations.items()}
+    history = {name: store_by_span(spark, rows, unit, f"{path}/{name}") for name, rows in relations.items()}
     folders = {folder for name in history for folder in list_folders(spark, f"{path}/{name}")}
     for label in sorted(folder.split("=")[1] for folder in folders):
         first_day = F.lit(label).cast("date")

@@ -97,11 +97,20 @@ def point_table_at(
     return spark.table(full)
 
 
-def append_batch(df: DataFrame, name: str, database: str = DEFAULT_DATABASE) -> DataFrame:
+def stored_batches(spark: SparkSession, name: str, database: str = DEFAULT_DATABASE) -> list[str]:
+    """Labels of the batches that table ``name`` holds, in sort order."""
+    version = current_version(spark, qualified(name, database))
+    return sorted(r[0].split("=", 1)[1] for r in spark.sql(f"SHOW PARTITIONS {version}").collect()) if version else []
+
+
+def append_batch(
+    df: DataFrame, name: str, database: str = DEFAULT_DATABASE, label: str | None = None
+) -> DataFrame:
     """Add the rows of ``df`` to table ``name``, creating it if absent; returns the table.
 
     A batch is a folder of its own. One catalog change adds it to the table, so
-    readers see all of its rows or none, also after a stop.
+    readers see all of its rows or none, also after a stop. The catalog refuses a
+    ``label`` that the table holds already.
     """
     spark = df.sparkSession
     ensure_database(spark, database)
@@ -114,7 +123,7 @@ def append_batch(df: DataFrame, name: str, database: str = DEFAULT_DATABASE) ->
             f"PARTITIONED BY ({BATCH}) LOCATION '{new_version_path(spark, name, database)}'"
         )
         switch_version(spark, full, version, df.columns)
-    batch = path.rsplit("/", 1)[1]
+    batch = label or path.rsplit("/", 1)[1]
     spark.sql(f"ALTER TABLE {current_version(spark, full)} ADD PARTITION ({BATCH} = '{batch}') LOCATION '{path}'")
     return spark.table(full)
 

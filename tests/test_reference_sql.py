@@ -5,7 +5,7 @@ import os
 import pytest
 
 from paymart import jobs
-from paymart.operators import asof, enrich, marts, payrules, profile, quality, reports, staging, versions
+from paymart.operators import asof, enrich, marts, payrules, profile, quality, reports, settling, staging, versions
 from paymart.sources import landing
 
 CASES = {
@@ -19,6 +19,7 @@ CASES = {
     "int_payroll_enriched": (jobs.int_payroll_enriched_job, enrich.INT_PAYROLL_ENRICHED_SQL),
     "enrich_point_in_time": (jobs.enrich_point_in_time_job, asof.ENRICH_POINT_IN_TIME_SQL),
     "profile_landed_tables": (jobs.profile_landed_tables_job, profile.PROFILE_LANDED_TABLES_SQL),
+    "period_completeness": (jobs.period_completeness_job, settling.PERIOD_COMPLETENESS_SQL),
     "successful_payments": (jobs.successful_payments_job, enrich.SUCCESSFUL_PAYMENTS_SQL),
     "payroll_summary": (jobs.payroll_summary_job, marts.PAYROLL_SUMMARY_SQL),
     "country_totals": (jobs.country_totals_job, marts.COUNTRY_TOTALS_SQL),
