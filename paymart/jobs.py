@@ -30,7 +30,7 @@ from paymart.operators import (
     staging,
     versions,
 )
-from paymart.plans import bucketed, deliveries, quarantine, refresh, rule_history
+from paymart.plans import bucketed, current_records, deliveries, quarantine, refresh, rule_history
 from paymart.plans.models import Staged, stage_landed, store_enriched
 from paymart.schemas import COUNTRY_CODES, PAYMENT_STATUSES, RAW_SCHEMAS
 from paymart.sources import csvio, jdbc, landing, loads
@@ -462,6 +462,12 @@ def load_landed_deliveries_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return loaded.drop("_loaded_at")
 
 
+def catch_up_deliveries_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payroll totals per source from the current records of all complete deliveries, in new tables."""
+    files = read_landed(spark, data_dir, "landed_files")
+    return current_records.catch_up(spark, files, database=f"current_{uuid.uuid4().hex[:8]}")
+
+
 def profile_landed_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
     names = [f"raw_{name}" for name in RAW_SCHEMAS]
     return profile.profile_landed_tables({n: read_landed(spark, data_dir, n) for n in names})
