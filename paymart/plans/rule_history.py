@@ -18,7 +18,6 @@ from paymart.plans.bucketed import store_by_span
 from paymart.sources.catalog import (
     DEFAULT_DATABASE,
     append_batch,
-    list_folders,
     new_version_path,
     qualified,
     stored_batches,
@@ -117,15 +116,16 @@ def replay_rules(
 ) -> DataFrame:
     """Take in landed rows by the month of their load, each as one batch; returns the rules' history.
 
-    The rows are first laid out by month, so a batch reads only its own files. A
-    month whose rows all lack a key is a batch too.
+    The rows are first cleaned and laid out by month, so a batch reads only its own
+    files. A month whose rows all lack a key is a batch too.
     """
     spark = raw_transactions.sparkSession
     path = new_version_path(spark, f"{table}_history", database)
-    landed = {"employees": raw_employees, "transactions": raw_transactions}
-    history = {name: store_by_span(spark, rows, "month", f"{path}/{name}") for name, rows in landed.items()}
-    months = {folder.split("=")[1] for name in history for folder in list_folders(spark, f"{path}/{name}")}
+    stamps = raw_employees.select("_loaded_at").unionByName(raw_transactions.select("_loaded_at"))
+    months = [str(r[0]) for r in stamps.select(F.trunc("_loaded_at", "month")).distinct().collect()]
+    cleaned = {"employees": stg_employees(raw_employees), "transactions": stg_transactions(raw_transactions)}
+    history = [store_by_span(spark, rows, "month", f"{path}/{name}") for name, rows in cleaned.items()]
     for month in sorted(months):
-        employees, transactions = (rows.where(F.col("_span") == F.lit(month).cast("date")) for rows in history.values())
-        apply_rule_batch(stg_employees(employees), stg_transactions(transactions), month, table, database)
+        employees, transactions = (rows.where(F.col("_span") == F.lit(month).cast("date")) for rows in history)
+        apply_rule_batch(employees, transactions, month, table, database)
     return rule_history(spark, table, database).withColumn("batch", F.col("batch").cast("date")).withColumnRenamed("batch", "load_month")
