@@ -1,8 +1,11 @@
 """Physical plans stay JVM-side, never pair every row, and prune the scans."""
 
+import re
+
 import pytest
 
 from paymart import jobs
+from paymart.plans.models import stage_landed
 
 HEADLINE = [
     jobs.payroll_summary_by_period_job,
@@ -81,3 +84,17 @@ def test_payments_are_totalled_before_the_employee_join(spark, sf001, job):
 def test_filtered_summary_reads_one_partition(spark, sf001):
     plan = _plan(jobs.payroll_summary_filtered_read_job(spark, sf001))
     assert "(period_year#" in plan[plan.index("PartitionFilters"):plan.index("PushedFilters")]
+
+
+@pytest.fixture
+def large_dimensions(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_payments_stream_past_hashed_employees(spark, sf001, large_dimensions):
+    """A task need not sort its payments to find their employees."""
+    staged = stage_landed(spark, sf001)
+    for df in (staged.enriched(), staged.payee_totals()):
+        assert re.search(r"ShuffledHashJoin \[employee_id#\d+\], \[_emp_key#\d+\], LeftOuter, BuildRight", _plan(df))
