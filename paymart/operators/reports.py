@@ -79,9 +79,9 @@ def top_earners_by_country(payee_totals: DataFrame, k: int = 10) -> DataFrame:
 def pay_period_variance(payee_totals: DataFrame, periods: DataFrame) -> DataFrame:
     """How each country's net pay changed between neighbouring pay periods, and through whom.
 
-    Every payee's total counts as current pay in its own period and as
-    previous pay in the next one. Payees present on one side only joined or
-    left. Payments without an employee id are left out.
+    A payee's total is compared with the same payee's period before. A payee
+    without pay in the next period also gives that period a row, as a leaver.
+    Payments without an employee id are left out.
     """
     # One row per pay period: the calendar grows with time, not with payments.
     in_order = Window.orderBy("period_id")
@@ -96,16 +96,18 @@ def pay_period_variance(payee_totals: DataFrame, periods: DataFrame) -> DataFram
         .agg(F.coalesce(sum_totals("net_pay_usd"), F.lit(0).cast("decimal(22,2)")).alias("net"))
         .join(calendar, F.col("period_id") == F.col("_period"))
     )
-    current = pay.where("_before IS NOT NULL").select(
-        "period_id", "country_code", "employee_id", F.col("net").alias("current")
+    of_payee = Window.partitionBy("employee_id", "country_code").orderBy("period_id")
+    earlier, later = (f(F.struct("period_id", "net")).over(of_payee) for f in (F.lag, F.lead))
+    nothing = F.lit(None).cast("decimal(22,2)")
+    here = F.struct(
+        "period_id", F.col("net").alias("current"),
+        F.when(F.col("earlier.period_id") == F.col("_before"), F.col("earlier.net")).alias("previous"),
     )
-    previous = pay.where("_after IS NOT NULL").select(
-        F.col("_after").alias("period_id"), "country_code", "employee_id", F.col("net").alias("previous")
-    )
-    payees = (
-        current.unionByName(previous, allowMissingColumns=True)
-        .groupBy("period_id", "country_code", "employee_id")
-        .agg(F.max("current").alias("current"), F.max("previous").alias("previous"))
+    gone = F.struct(F.col("_after").alias("period_id"), nothing.alias("current"), F.col("net").alias("previous"))
+    stays = F.col("later.period_id").eqNullSafe(F.col("_after"))
+    payees = pay.withColumns({"earlier": earlier, "later": later}).select(
+        "country_code",
+        F.inline(F.array_compact(F.array(F.when(F.col("_before").isNotNull(), here), F.when(~stays, gone)))),
     )
     joined, left = F.col("previous").isNull(), F.col("current").isNull()
 

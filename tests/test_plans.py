@@ -98,3 +98,7 @@ def test_payments_stream_past_hashed_employees(spark, sf001, large_dimensions):
     staged = stage_landed(spark, sf001)
     for df in (staged.enriched(), staged.payee_totals()):
         assert re.search(r"ShuffledHashJoin \[employee_id#\d+\], \[_emp_key#\d+\], LeftOuter, BuildRight", _plan(df))
+
+
+def test_pay_period_variance_totals_payments_once(spark, sf001, large_dimensions):
+    assert _plan(jobs.pay_period_variance_job(spark, sf001)).count("raw_transactions.parquet") == 1
