@@ -12,7 +12,7 @@ from paymart.operators.marts import (
 from paymart.operators.quality import RULES, quality_report
 from paymart.operators.reports import employee_year_totals, top_earners_by_country
 from paymart.plans.models import stage
-from tests.builders import handworked
+from tests.builders import handworked, raw_calendar, raw_employees, raw_transactions
 
 
 def _rows(df, order):
@@ -110,3 +110,24 @@ def test_restated_payroll(spark):
     assert tuple(got["added"])[:7] == (2024, 3, None, None, "added", None, 1)
     assert tuple(got["changed"])[5:11] == (2, 2, 2, 3, D("8000.00"), D("13000.00"))
     assert {r["change"] for r in restated_payroll(now, then).collect()} == {"removed", "changed"}
+
+
+def test_payroll_cube_counts_a_payee_of_several_groups_once(spark):
+    # Made-up employee E1, delivered in two countries and departments; paid in two years.
+    landed = handworked(spark)
+    landed["employees"] = raw_employees(
+        spark,
+        [("E1", "A", "B", None, country, dept, "1", "true") for country, dept in (("US", "HR"), ("US", "IT"), ("DE", "HR"), (None, "HR"))],
+    )
+    landed["transactions"] = raw_transactions(
+        spark, [(f"T{i}", e, p, "5", "1", "4", "PROCESSED") for i, (e, p) in enumerate([("E1", "PP0001"), ("E1", "PP0013"), ("E7", "PP0001"), (None, "PP0001")])]
+    )
+    landed["pay_periods"] = raw_calendar(spark, 13)
+    enriched = stage(landed).enriched()
+    paid, cube = enriched.collect(), payroll_cube(enriched).collect()
+    assert len(cube) > 20
+    flags = {"by_year": "period_year", "by_country": "country_code", "by_department": "department"}
+    for row in cube:
+        group = [p for p in paid if all(p[key] == row[key] for flag, key in flags.items() if row[flag])]
+        assert row.headcount == len({p.employee_id for p in group} - {None})
+        assert row.transaction_count == len(group)

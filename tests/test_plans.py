@@ -102,3 +102,8 @@ def test_payments_stream_past_hashed_employees(spark, sf001, large_dimensions):
 
 def test_pay_period_variance_totals_payments_once(spark, sf001, large_dimensions):
     assert _plan(jobs.pay_period_variance_job(spark, sf001)).count("raw_transactions.parquet") == 1
+
+
+def test_payroll_cube_does_not_expand_payees(spark, sf001):
+    expanded = [line for line in _plan(jobs.payroll_cube_job(spark, sf001)).splitlines() if "Expand " in line]
+    assert expanded and not any("employee_id" in line for line in expanded)
