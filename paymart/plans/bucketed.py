@@ -1,12 +1,12 @@
 """The enriched payment fact kept current batch by batch, in hash buckets of the payee.
 
-A batch brings new payments and new rows of employees and pay periods. New
-payments are added as files of their own. Stored payments change only if their
-employee or period was delivered again; only the buckets that hold such payments
-are written anew. All other files stay, and a new list of folders names old and
-new ones. Readers switch to it with one catalog change, which also records the
-batch, so a batch that stops part way is repeated and one that was applied is
-skipped.
+A batch brings new payments and new rows of employees and pay periods. It is stored
+in files of its own, together with those earlier payments whose employee or period was
+delivered again. Their earlier rows stay in the files and readers pass over them, so a
+batch writes no payment that it doesn't change. A bucket that has grown over many
+batches is merged into one file set. Readers switch to the new list of folders with one
+catalog change, which also records the batch, so a batch that stops part way is
+repeated and one that was applied is skipped.
 """
 
 from __future__ import annotations
@@ -17,7 +17,6 @@ from collections import Counter
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paymart.operators.enrich import int_payroll_enriched
 from paymart.plans.models import Staged
 from paymart.schemas import ENRICHED_COLUMNS, STG_TRANSACTION_COLUMNS
 from paymart.sources.catalog import (
@@ -34,6 +33,8 @@ from paymart.sources.catalog import (
 BUCKETS = 32
 MOST_FOLDERS = 12  # a bucket spread over more folders is merged into one
 PAYMENT = "_payment"  # tells a payment that repeated employee rows multiplied from a repeated payment
+WRITTEN = "_written"  # label of the batch that wrote the row
+REPLACES = "_replaces"  # an earlier batch's files still hold a row of the same payment
 APPLIED = "applied_batch"
 
 
@@ -61,13 +62,17 @@ def bucket_folders(
     return [(p["_folder"], int(p["_bucket"])) for p in parts]
 
 
-def _affected_buckets(stored: DataFrame, batch: Staged) -> set[int]:
-    """Buckets with stored payments whose employee or period is in the batch; at most ``BUCKETS`` numbers."""
-    payees = batch.employees.select(F.col("employee_id").alias("_key"), _bucket("employee_id").alias("_own")).distinct()
-    periods = batch.periods.select(F.col("period_id").alias("_key")).distinct()
-    by_payee = stored.join(payees, (stored["_bucket"] == payees["_own"]) & (stored["employee_id"] == payees["_key"]), "left_semi")
-    by_period = stored.join(periods, stored["period_id"] == periods["_key"], "left_semi")
-    return {r[0] for r in by_payee.select("_bucket").union(by_period.select("_bucket")).distinct().collect()}
+def _affected(stored: DataFrame, batch: Staged) -> DataFrame:
+    """Stored rows whose employee or period is in the batch."""
+    by_payee = stored.join(batch.employees.select("employee_id").distinct(), "employee_id", "left_semi")
+    by_period = stored.join(batch.periods.select("period_id").distinct(), "period_id", "left_semi")
+    return by_payee.unionByName(by_period)
+
+
+def _newest(version: str) -> str:
+    """Condition for the rows of ``version`` that no later batch has replaced."""
+    later = f"SELECT {PAYMENT} AS replaced, max({WRITTEN}) AS newest FROM {version} WHERE {REPLACES} GROUP BY {PAYMENT}"
+    return f"NOT EXISTS (SELECT 1 FROM ({later}) WHERE replaced = {PAYMENT} AND newest > {WRITTEN})"
 
 
 def apply_batch(
@@ -92,22 +97,24 @@ def apply_batch(
     if version and label <= applied_batch(spark, table, database):
         return spark.table(full)
     folders = bucket_folders(spark, table, database)
-    fresh = batch.transactions.withColumn(PAYMENT, F.concat(F.lit(f"{label}/"), F.monotonically_increasing_id()))
-    anew: set[int] = set()
+    fresh = batch.transactions.withColumn(PAYMENT, F.concat(F.lit(f"{label}/"), F.monotonically_increasing_id())).withColumn(REPLACES, F.lit(False))
+    crowded = {b for b, n in Counter(b for _, b in folders).items() if n >= MOST_FOLDERS}
     if folders:
-        stored = spark.table(version)
-        crowded = {b for b, n in Counter(b for _, b in folders).items() if n >= MOST_FOLDERS}
-        anew = crowded | _affected_buckets(stored, batch)
-        if anew:
-            payment = [c for c in STG_TRANSACTION_COLUMNS if c != "_loaded_at"]
-            earlier = stored.where(F.col("_bucket").isin(sorted(anew))).select(*payment, PAYMENT).dropDuplicates([PAYMENT])
-            fresh = fresh.unionByName(earlier, allowMissingColumns=True)
-    enriched = int_payroll_enriched(fresh, employees, periods, carry=[PAYMENT]).withColumn("_bucket", _bucket("employee_id"))
+        payment = [c for c in STG_TRANSACTION_COLUMNS if c != "_loaded_at"]
+        merged = F.col("_bucket").isin(sorted(crowded))
+        stored = spark.table(version).select(*payment, PAYMENT, (~merged).alias(REPLACES))
+        earlier = _affected(stored.where(REPLACES), batch)
+        if crowded:
+            earlier = earlier.unionByName(stored.where(~F.col(REPLACES)))
+        # All rows of a payment, also replaced ones, agree in the payment's own columns.
+        fresh = fresh.unionByName(earlier.dropDuplicates([PAYMENT]), allowMissingColumns=True)
+    enriched = Staged(employees, periods, fresh).enriched(carry=[PAYMENT, REPLACES])
+    enriched = enriched.withColumns({WRITTEN: F.lit(label), "_bucket": _bucket("employee_id")})
     root = new_version_path(spark, table, database).rsplit("/", 1)[0]
     folder = f"b{label}-{uuid.uuid4().hex[:8]}"
     enriched.hint("rebalance", "_bucket").write.mode("errorifexists").partitionBy("_bucket").parquet(f"{root}/{folder}")
     written = [(folder, int(name.split("=")[1])) for name in list_folders(spark, f"{root}/{folder}")]
-    kept = [(f, b) for f, b in folders if b not in anew]
+    kept = [(f, b) for f, b in folders if b not in crowded]
 
     incoming = new_version_name(full)
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in enriched.schema if f.name != "_bucket")
@@ -118,7 +125,7 @@ def apply_batch(
     if kept or written:
         places = " ".join(f"PARTITION (_folder = '{f}', _bucket = {b}) LOCATION '{root}/{f}/_bucket={b}'" for f, b in [*kept, *written])
         spark.sql(f"ALTER TABLE {incoming} ADD {places}")
-    switch_version(spark, full, incoming, list(ENRICHED_COLUMNS))
+    switch_version(spark, full, incoming, list(ENRICHED_COLUMNS), _newest(incoming))
     return spark.table(full)
 
 
@@ -146,10 +153,16 @@ def replay_history(
     path = new_version_path(spark, f"{table}_history", database)
     relations = {"employees": staged.employees, "periods": staged.periods, "transactions": staged.transactions}
     history = {name: store_by_span(spark, rows, unit, f"{path}/{name}") for name, rows in relations.items()}
-    folders = {folder for name in history for folder in list_folders(spark, f"{path}/{name}")}
-    for label in sorted(folder.split("=")[1] for folder in folders):
-        first_day = F.lit(label).cast("date")
-        batch = Staged(*[rows.where(F.col("_span") == first_day).drop("_span") for rows in history.values()])
-        employees, periods = (history[name].where(F.col("_span") <= first_day) for name in ("employees", "periods"))
+    folders = {name: list_folders(spark, f"{path}/{name}") for name in history}
+
+    def arrived(name: str, folder: str) -> DataFrame:
+        # Read by its own path, a batch has its true size, and Spark can send a small one to all tasks.
+        rows = history[name].drop("_span")
+        return spark.read.schema(rows.schema).parquet(f"{path}/{name}/{folder}") if folder in folders[name] else rows.where("false")
+
+    for folder in sorted(set().union(*folders.values())):
+        label = folder.split("=")[1]
+        batch = Staged(*[arrived(name, folder) for name in history])
+        employees, periods = (history[name].where(F.col("_span") <= F.lit(label).cast("date")) for name in ("employees", "periods"))
         apply_batch(spark, batch, employees, periods, label, table, database)
     return spark.table(qualified(table, database))

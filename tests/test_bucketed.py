@@ -38,10 +38,19 @@ def test_every_batch_equals_a_rebuild(spark, staged):
         again = bucketed.apply_batch(spark, batch, known.employees, known.periods, day[:10], "daily", DB)
         assert set(bucketed.bucket_folders(spark, "daily", DB)) == folders[-1]
         assert_same_rows(again, stored)
-    # The second day changes one stored employee: only that bucket loses its first files.
-    assert len({b for _, b in folders[0] - folders[1]}) == 1 and len(folders[0] & folders[1]) > 5
-    # The third day's new employee has a payment from the first day.
-    assert len({b for _, b in folders[1] - folders[2]}) == 1
+    # No batch writes anew what it doesn't change: all earlier files stay.
+    assert folders[0] < folders[1] < folders[2] < folders[3] and len(folders[0]) > 5
+
+
+def test_a_batch_writes_only_payments_that_it_changes(spark, staged):
+    first, everything = (rows_of(staged, f"_loaded_at <= timestamp_ntz'{day}'") for day in DAYS[:2])
+    bucketed.apply_batch(spark, first, first.employees, first.periods, "1", "narrow", DB)
+    batch = rows_of(staged, f"_loaded_at = timestamp_ntz'{DAYS[1]}'")
+    bucketed.apply_batch(spark, batch, everything.employees, everything.periods, "2", "narrow", DB)
+    written = spark.table(bucketed.current_version(spark, f"{DB}.narrow")).where("_written = '2'")
+    earlier = written.where("_replaces").select("employee_id", "_payment").distinct().collect()
+    assert {r.employee_id for r in earlier} == {"E1"}  # the one employee delivered again
+    assert written.select("_payment").distinct().count() == batch.transactions.count() + len(earlier)
 
 
 def test_a_stopped_batch_is_repeated(spark, staged, monkeypatch):
