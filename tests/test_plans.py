@@ -3,9 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from paymart import jobs
 from paymart.plans.models import stage_landed
+from tests.builders import raw_calendar, raw_employees, raw_transactions
 
 HEADLINE = [
     jobs.payroll_summary_by_period_job,
@@ -107,3 +109,27 @@ def test_pay_period_variance_totals_payments_once(spark, sf001, large_dimensions
 def test_payroll_cube_does_not_expand_payees(spark, sf001):
     expanded = [line for line in _plan(jobs.payroll_cube_job(spark, sf001)).splitlines() if "Expand " in line]
     assert expanded and not any("employee_id" in line for line in expanded)
+
+
+@pytest.fixture
+def one_payee(spark, tmp_path, large_dimensions):
+    """Made-up landed tables in which one employee holds all payments; small tasks stay apart."""
+    payments = [(f"T{i}", "E1", f"PP{i % 12 + 1:04d}", "5", "1", "4", "PROCESSED") for i in range(600)]
+    raw_employees(spark, [("E1", "A", "B", "a@x", "us", "HR", "100", "true")]).write.parquet(f"{tmp_path}/raw_employees.parquet")
+    raw_transactions(spark, payments).write.parquet(f"{tmp_path}/raw_transactions.parquet")
+    raw_calendar(spark).write.parquet(f"{tmp_path}/raw_pay_periods.parquet")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield str(tmp_path)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+
+@pytest.mark.parametrize(
+    "job, table",
+    [
+        (jobs.int_payroll_enriched_job, "int_payroll_enriched"),
+    ],
+)
+def test_no_task_writes_all_payments_of_a_payee(spark, one_payee, job, table):
+    job(spark, one_payee)
+    files = spark.table(f"payroll.{table}").groupBy(F.input_file_name()).count().collect()
+    assert sum(r["count"] for r in files) == 600 and max(r["count"] for r in files) <= 300
