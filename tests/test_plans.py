@@ -127,6 +127,7 @@ def one_payee(spark, tmp_path, large_dimensions):
     "job, table",
     [
         (jobs.int_payroll_enriched_job, "int_payroll_enriched"),
+        (jobs.write_enriched_by_year_job, "enriched_by_year"),
     ],
 )
 def test_no_task_writes_all_payments_of_a_payee(spark, one_payee, job, table):
