@@ -4,7 +4,8 @@ Each rule fails by how often its values occur: a repeated id, an unknown status,
 a payee without an employee row. One stored table therefore holds, for every batch,
 how many rows it brought of each value, and by how much that changed the rule's
 failures. A batch looks up the earlier counts of its own values only. It never
-reads earlier payments or employees.
+reads earlier payments or employees. The counts are stored in hash buckets of the
+value, so only the batch's own values are shuffled and the earlier counts stream past them.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ from paymart.sources.catalog import (
     stored_batches,
 )
 
+BUCKETS = 24
+KEYS = ("rule", "value")
 COUNTED = "rule string, value string, n bigint, parents bigint"
 
 
@@ -83,18 +86,18 @@ def apply_rule_batch(
     rules = F.array(*[_counted(_name(*r[:3]), F.lit(""), 0) for r in RULES])
     values = _values(employees, "stg_employees").unionByName(_values(transactions, "stg_transactions"))
     values = values.unionByName(spark.range(1).select(F.inline(rules)))
-    fresh = values.groupBy("rule", "value").agg(F.sum("n").alias("n"), F.sum("parents").alias("parents"))
-    counts = fresh.withColumns({"n_before": F.lit(0).cast("long"), "parents_before": F.lit(0).cast("long")})
+    # Counted before they are dealt into buckets, so a very frequent value is one row of each task.
+    fresh = values.groupBy(*KEYS).agg(F.sum("n").alias("n"), F.sum("parents").alias("parents")).repartition(BUCKETS, *KEYS)
+    before = {"n_before": F.lit(0).cast("long"), "parents_before": F.lit(0).cast("long")}
+    counts = fresh.withColumns(before)
     if applied:
-        stored = spark.table(qualified(table, database))
-        earlier = stored.join(fresh.select("rule", "value"), ["rule", "value"], "left_semi")
-        zero = F.lit(0).cast("long")
-        earlier = earlier.select("rule", "value", zero.alias("n"), zero.alias("parents"), F.col("n").alias("n_before"), F.col("parents").alias("parents_before"))
-        measures = ("n", "parents", "n_before", "parents_before")
-        counts = counts.unionByName(earlier).groupBy("rule", "value").agg(*[F.sum(c).alias(c) for c in measures])
+        stored = spark.table(qualified(table, database)).select(*KEYS, F.col("n").alias("n_before"), F.col("parents").alias("parents_before"))
+        found = fresh.hint("shuffle_hash").join(stored, list(KEYS), "left")
+        counts = found.groupBy(*KEYS, "n", "parents").agg(*[F.coalesce(F.sum(c), zero).alias(c) for c, zero in before.items()])
     n, parents, n_before, parents_before = (F.col(c) for c in ("n", "parents", "n_before", "parents_before"))
     change = _failures(n + n_before, parents + parents_before) - _failures(n_before, parents_before)
-    append_batch(counts.select(F.lit(label).alias("batch"), "rule", "value", "n", "parents", change.alias("new_failures")), table, database, label)
+    changes = counts.select(F.lit(label).alias("batch"), *KEYS, "n", "parents", change.alias("new_failures"))
+    append_batch(changes, table, database, label, buckets=(BUCKETS, *KEYS))
 
 
 def rule_history(spark: SparkSession, table: str = "rule_counts", database: str = DEFAULT_DATABASE) -> DataFrame:

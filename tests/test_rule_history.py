@@ -71,3 +71,12 @@ def test_empty_tables(spark, landed):
     history.apply_rule_batch(stg_employees(employees), stg_transactions(payments), "1", "empty", DB)
     found = history.rule_history(spark, "empty", DB).collect()
     assert len(found) == 13 and all(r.passed and r.new_failures == 0 for r in found)
+
+
+def test_earlier_counts_are_not_shuffled(spark, landed, monkeypatch):
+    employees, payments = stg_employees(landed[0]), stg_transactions(landed[1])
+    history.apply_rule_batch(employees, payments, "1", "dealt", DB)
+    plans = []
+    monkeypatch.setattr(history, "append_batch", lambda df, *args, **kwargs: plans.append(df._jdf.queryExecution().executedPlan().toString()))
+    history.apply_rule_batch(employees, payments, "2", "dealt", DB)
+    assert "ShuffledHashJoin" in plans[0] and "Bucketed: true" in plans[0]
