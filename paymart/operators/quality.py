@@ -48,8 +48,12 @@ def check_accepted_values(df: DataFrame, col: str, values: Sequence[str]) -> Dat
 def check_relationship(
     child: DataFrame, col: str, parent: DataFrame, field: str
 ) -> DataFrame:
-    """One row per child row whose non-null key matches no parent key."""
-    keys = parent.select(F.col(field).alias("_parent_key"))
+    """One row per child row whose non-null key matches no parent key.
+
+    Child rows stream past the hashed parent keys. A sort-merge join would sort all
+    child rows of a very common key in one task.
+    """
+    keys = parent.select(F.col(field).alias("_parent_key")).hint("shuffle_hash")
     return (
         child.where(F.col(col).isNotNull())
         .join(keys, child[col] == keys["_parent_key"], "left_anti")

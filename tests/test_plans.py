@@ -102,6 +102,13 @@ def test_payments_stream_past_hashed_employees(spark, sf001, large_dimensions):
         assert re.search(r"ShuffledHashJoin \[employee_id#\d+\], \[_emp_key#\d+\], LeftOuter, BuildRight", _plan(df))
 
 
+@pytest.mark.parametrize("job", [jobs.check_relationship_employee_job, jobs.quality_report_job])
+def test_employee_rule_does_not_sort_payments(spark, sf001, large_dimensions, job):
+    plan = _plan(job(spark, sf001))
+    assert re.search(r"ShuffledHashJoin \[employee_id#\d+\], \[_parent_key#\d+\], LeftAnti, BuildRight", plan)
+    assert "SortMergeJoin" not in plan
+
+
 def test_pay_period_variance_totals_payments_once(spark, sf001, large_dimensions):
     assert _plan(jobs.pay_period_variance_job(spark, sf001)).count("raw_transactions.parquet") == 1
 
